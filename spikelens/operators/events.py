@@ -91,7 +91,7 @@ def approx_distinct_events(
 
 def number_field(index: int) -> Column:
     """Tab field ``index`` read as a decimal number, null when absent or not a number."""
-    return F.try_cast(extract_field("value", index), "double")
+    return extract_field("value", index).try_cast("double")
 
 
 def daily_event_scores(
