@@ -49,7 +49,15 @@ def fixed_layout(df: DataFrame, n: int = TRAIN_PARTITIONS, keys: Sequence[str] =
     return df.repartition(n, *keys, "date").sortWithinPartitions(*keys, "date")
 
 
-def forest(settings: ForestSettings, seed: int = SEED, label: str = "label") -> RandomForestClassifier:
+# Execution settings of the tuner's fits: larger node batches per pass and
+# cached node ids cut the number of passes over the rows for deep forests.
+TUNING_EXECUTION = {"maxMemoryInMB": 1024, "cacheNodeIds": True}
+
+
+def forest(
+    settings: ForestSettings, seed: int = SEED, label: str = "label", **execution
+) -> RandomForestClassifier:
+    """A multiclass forest with the given settings; everything else at Spark's defaults."""
     return RandomForestClassifier(
         featuresCol="features",
         labelCol=label,
@@ -57,6 +65,7 @@ def forest(settings: ForestSettings, seed: int = SEED, label: str = "label") ->
         maxDepth=settings.max_depth,
         minInstancesPerNode=settings.min_rows_per_leaf,
         seed=seed,
+        **execution,
     )
 
 
@@ -98,7 +107,7 @@ def tune_forest(
     trials: int = TRIALS,
     seed: int = SEED,
     space=SEARCH_SPACE,
-    parallelism: int = 4,
+    parallelism: int = TRIALS,
 ):
     """Seeded random search for the best weighted F1 on ``valid``.
 
@@ -115,7 +124,7 @@ def tune_forest(
         laid_out.count()
 
         def fit(s: ForestSettings):
-            return forest(s, seed).fit(laid_out)
+            return forest(s, seed, **TUNING_EXECUTION).fit(laid_out)
 
         with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
             models = list(pool.map(fit, settings))

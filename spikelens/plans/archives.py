@@ -25,11 +25,16 @@ def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def land_days(
-    spark: SparkSession, tables_dir: str, ws: Workspace, days: DataFrame | None = None
+    spark: SparkSession,
+    tables_dir: str,
+    landing_path: str,
+    reports_path: str,
+    days: DataFrame | None = None,
 ) -> DataFrame:
-    """Land the winning archive of each day (optionally only ``days``); return the landed days.
+    """Land the winning archive of each day (only ``days`` when given); return the landed days.
 
-    Also reports, under ``reports/unlandable_days``, days whose archives are all unusable.
+    Days whose archives are all unusable are reported under
+    ``<reports_path>/unlandable_days``.
     """
     archives = tables.event_archives(spark, tables_dir)
     classified = classified_archives(spark, tables_dir)
@@ -37,24 +42,27 @@ def land_days(
         classified = classified.join(days.select("day"), "day", "left_semi")
     winners = ar.winning_archives(classified, archives).checkpoint(eager=True)
     unusable = classified.groupBy("day").agg(F.max(F.col("usable").cast("int")).alias("any_ok"))
-    write_parquet(
-        unusable.where("any_ok = 0").select("day"), ws.path("reports", "unlandable_days")
-    )
-    LandingStore(spark, ws.path("landed_lines")).replace_days(ar.unpack_archives(archives, winners))
+    write_parquet(unusable.where("any_ok = 0").select("day"), f"{reports_path}/unlandable_days")
+    LandingStore(spark, landing_path).replace_days(ar.unpack_archives(archives, winners))
     return winners.select("day")
 
 
 def land_event_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack every day's winning archive into the landing store; return the landed lines."""
     ws = Workspace.for_inputs(spark, tables_dir)
-    landed_days = land_days(spark, tables_dir, ws)
+    landed_days = land_days(spark, tables_dir, ws.path("landed_lines"), ws.reports)
     lines = LandingStore(spark, ws.path("landed_lines")).lines()
     return lines.join(landed_days, "day", "left_semi")
 
 
 def select_event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each planned day: found (with the archive to take), unusable or missing."""
-    plan = planned_days(spark, tables_dir).select("day")
+    return day_status(spark, tables_dir, planned_days(spark, tables_dir))
+
+
+def day_status(spark: SparkSession, tables_dir: str, plan: DataFrame) -> DataFrame:
+    """(day, status, path) of each day of ``plan`` against the downloaded archives."""
+    plan = plan.select("day")
     archives = tables.event_archives(spark, tables_dir)
     classified = classified_archives(spark, tables_dir).join(plan, "day", "left_semi")
     per_day = classified.groupBy("day").agg(
@@ -83,7 +91,7 @@ def refresh_event_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     stored lines untouched.
     """
     ws = Workspace.for_inputs(spark, tables_dir)
-    land_days(spark, tables_dir, ws)
+    land_days(spark, tables_dir, ws.path("landed_lines"), ws.reports)
     return event_store(spark, tables_dir, ws).lines()
 
 

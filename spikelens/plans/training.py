@@ -63,19 +63,29 @@ def report(spark: SparkSession, model, scored: DataFrame, folder: str) -> None:
     write_parquet(confusion_matrix(scored), f"{folder}/confusion_matrix")
 
 
-def train_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Split by time, tune, keep the best forest, evaluate on the test rows and save it."""
-    ws = Workspace.for_inputs(spark, tables_dir)
-    rows = dataset_vectors(spark, tables_dir)
+def fit_and_report(rows: DataFrame, model_path: str, reports_path: str) -> DataFrame:
+    """Tune on rows before the cutoff, keep the best forest, save it and store its report.
+
+    ``rows`` carry ``date``, ``features`` and ``label``; returns the scored test rows.
+    """
+    spark = rows.sparkSession
     train, test = split(rows)
     best, trials = ml.tune_forest(train, test)
-    ml.save_model(best, ws.model)
-    scored = ml.score(best, test).select("date", "label", "prediction").checkpoint(eager=True)
-    write_parquet(trials, f"{ws.reports}/trials")
-    report(spark, best, scored, ws.reports)
+    ml.save_model(best, model_path)
+    scored = ml.score(best, test).select("date", "label", "prediction")
+    write_parquet(scored, f"{reports_path}/test_predictions")
+    scored = spark.read.parquet(f"{reports_path}/test_predictions")
+    write_parquet(trials, f"{reports_path}/trials")
+    report(spark, best, scored, reports_path)
     return scored
 
 
+def train_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split by time, tune, keep the best forest, evaluate on the test rows and save it."""
+    ws = Workspace.for_inputs(spark, tables_dir)
+    return fit_and_report(dataset_vectors(spark, tables_dir), ws.model, ws.reports)
+
+
 def final_model(spark: SparkSession, tables_dir: str):
     """The saved model of ``train_and_report``, training it first if there is none."""
     ws = Workspace.for_inputs(spark, tables_dir)
@@ -149,7 +159,7 @@ def train_next_day_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("date", "target", F.col("prediction").cast("int").alias("prediction"))
 
 
-def _safe(name: str) -> str:
+def safe_name(name: str) -> str:
     return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
 
 
@@ -176,7 +186,7 @@ def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism
         mine = rows.where(F.col("series_id") == series_id)
         train, test = split(mine)
         best, trials = ml.tune_forest(train, test, parallelism=2)
-        folder = f"{target_models_dir(ws)}/{_safe(series_id)}"
+        folder = f"{target_models_dir(ws)}/{safe_name(series_id)}"
         ml.save_model(best, folder)
         return ml.score(best, test).select("series_id", "date", "label", "prediction")
 
