@@ -78,15 +78,25 @@ def distinct_event_volume(lines: DataFrame, keyword: str = KEYWORD) -> DataFrame
 
 
 def approx_distinct_events(
-    lines: DataFrame, keyword: str = KEYWORD, rsd: float = 0.02
+    lines: DataFrame, keyword: str = KEYWORD, lg_config_k: int = 12
 ) -> DataFrame:
-    """HyperLogLog++ estimate of distinct event ids per event date (one pass, fixed memory)."""
+    """Estimated distinct event ids per event date from a mergeable HLL sketch.
+
+    The DataSketches HLL sketch (relative standard error about
+    1.04 / sqrt(2**lg_config_k), 1.6 % at the default) keeps small
+    cardinalities as an exact list of hashed coupons and switches to the
+    fixed-size HLL array only when it grows, so small days are counted
+    exactly and large days cost a few kilobytes. Sketches merge, so the
+    per-date states of several archive parts can be unioned instead of
+    recounted.
+    """
     parsed = parse_event_lines(filter_keyword(lines, keyword)).where(
         F.col("event_date").isNotNull()
     )
-    return parsed.groupBy(F.col("event_date").alias("date")).agg(
-        F.approx_count_distinct("event_id", rsd).alias("approx_events")
+    sketches = parsed.groupBy(F.col("event_date").alias("date")).agg(
+        F.hll_sketch_agg("event_id", lg_config_k).alias("sketch")
     )
+    return sketches.select("date", F.hll_sketch_estimate("sketch").alias("approx_events"))
 
 
 def number_field(index: int) -> Column:

@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from spikelens.operators import observations as obs
 from spikelens.operators import panel as panel_ops
 from spikelens.operators.windows import forward_fill as forward_fill_op
 from spikelens.plans.observations import OBSERVATION_ENTRIES_CTE, current_observations
@@ -14,9 +16,21 @@ from spikelens.workspace import Workspace
 ALIASES = panel_ops.REFERENCE_ALIASES
 
 
+def reference_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current observations of the three reference series only.
+
+    The fetches are narrowed to the chosen series (a semi-join with the few
+    catalog rows) before their documents are exploded and merged.
+    """
+    catalog = tables.series_catalog(spark, tables_dir)
+    chosen = catalog.where(F.col("alias").isin(list(ALIASES))).select("series_id")
+    fetches = tables.series_fetches(spark, tables_dir).join(chosen, "series_id", "left_semi")
+    return obs.merge_observations(fetches)
+
+
 def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = tables.series_catalog(spark, tables_dir)
-    return panel_ops.select_series(catalog, current_observations(spark, tables_dir), ALIASES)
+    return panel_ops.select_series(catalog, reference_current(spark, tables_dir), ALIASES)
 
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -39,7 +53,7 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
 def reference_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The filled reference panel (date, USDKRW, WTI, DXY), computed, not stored."""
     catalog = tables.series_catalog(spark, tables_dir)
-    return panel_ops.build_panel(catalog, current_observations(spark, tables_dir), ALIASES)
+    return panel_ops.build_panel(catalog, reference_current(spark, tables_dir), ALIASES)
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
