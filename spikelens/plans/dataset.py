@@ -78,7 +78,7 @@ def compute_dataset_by_target(spark: SparkSession, tables_dir: str) -> DataFrame
     panels = build_panels_by_target(catalog, current_observations(spark, tables_dir))
     volume = target_keyword_volume(catalog, tables.event_lines(spark, tables_dir))
     with_volume = feat.attach_signal(
-        panels.withColumnRenamed("target", "target"), volume, keys=["series_id"]
+        panels, volume, keys=["series_id"]
     )
     return feat.label_and_features(with_volume, "target", keys=["series_id"])
 
