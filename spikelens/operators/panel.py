@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from spikelens.operators.windows import drop_incomplete, forward_fill
 
-REFERENCE_ALIASES = ("USDKRW", "WTI", "DXY")
+PANEL_ALIASES = ("USDKRW", "WTI", "DXY")
 DRIVER_ALIASES = ("WTI", "DXY")
 HISTORY_START = "2015-01-01"
 
@@ -23,7 +23,7 @@ HISTORY_START = "2015-01-01"
 def select_series(
     catalog: DataFrame,
     current: DataFrame,
-    aliases: Sequence[str] = REFERENCE_ALIASES,
+    aliases: Sequence[str] = PANEL_ALIASES,
     start: str = HISTORY_START,
 ) -> DataFrame:
     """Current observations of the series whose catalog alias is in ``aliases``, from ``start``.
@@ -61,7 +61,7 @@ def fill_panel(
 def build_panel(
     catalog: DataFrame,
     current: DataFrame,
-    aliases: Sequence[str] = REFERENCE_ALIASES,
+    aliases: Sequence[str] = PANEL_ALIASES,
     start: str = HISTORY_START,
 ) -> DataFrame:
     """Aligned, forward-filled ``(date, <alias>...)`` panel of the chosen series."""

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikelens.operators import analysis as an
 from spikelens.operators.metrics import confusion_matrix, metrics
 from spikelens.plans.dataset import DATASET_CTE, FEATURES, compute_dataset
-from spikelens.plans.panel import PANEL_CTE, reference_panel
+from spikelens.plans.panel import PANEL_CTE, main_panel
 
 
 def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -17,13 +17,13 @@ def label_balance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def target_lags(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lags 1..5 of USDKRW itself on every dataset date."""
-    panel = reference_panel(spark, tables_dir)
+    panel = main_panel(spark, tables_dir)
     return an.target_lags(panel, compute_dataset(spark, tables_dir).select("date"))
 
 
 def next_day_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Binary next-day spike target on every panel date."""
-    return an.next_day_target(reference_panel(spark, tables_dir))
+    return an.next_day_target(main_panel(spark, tables_dir))
 
 
 def feature_means_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -33,7 +33,7 @@ def feature_means_by_label(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def oil_lag_correlation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of the rate's change with oil's change 0..5 rows earlier."""
-    return an.oil_lag_correlation(reference_panel(spark, tables_dir))
+    return an.oil_lag_correlation(main_panel(spark, tables_dir))
 
 
 def baseline_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -50,7 +50,7 @@ def baseline_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics(baseline_scored(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 LABEL_BALANCE_SQL = f"""
 WITH {DATASET_CTE}

@@ -11,7 +11,7 @@ from spikelens.operators import features as feat
 from spikelens.operators.model import assemble_features
 from spikelens.operators.panel import build_panels_by_target
 from spikelens.plans.observations import current_observations
-from spikelens.plans.panel import PANEL_CTE, reference_panel
+from spikelens.plans.panel import PANEL_CTE, main_panel
 from spikelens.sources import tables
 from spikelens.sources.stores import write_parquet
 from spikelens.workspace import Workspace
@@ -22,7 +22,7 @@ VOLUME_FEATURES = [c for c in FEATURES if c.startswith("NewsVolume_lag")]
 
 
 def dataset_rows(panel: DataFrame, lines: DataFrame, keyword: str = ev.KEYWORD) -> DataFrame:
-    """Flat labelled rows of the reference panel: date, 21 features, label, USDKRW."""
+    """Flat labelled rows of the main panel: date, 21 features, label, USDKRW."""
     with_volume = feat.attach_signal(panel, ev.daily_volume(lines, keyword))
     return feat.label_and_features(with_volume, TARGET)
 
@@ -44,7 +44,7 @@ def flat_rows(stored: DataFrame, target: str = TARGET, keys=()) -> DataFrame:
 
 def compute_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The flat dataset computed from the input tables (nothing stored)."""
-    return dataset_rows(reference_panel(spark, tables_dir), tables.event_lines(spark, tables_dir))
+    return dataset_rows(main_panel(spark, tables_dir), tables.event_lines(spark, tables_dir))
 
 
 def store_dataset(rows: DataFrame, path: str, target: str = TARGET, keys=()) -> None:
@@ -91,7 +91,7 @@ def build_dataset_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
     return flat_rows(read_dataset(spark, path), "target", ["series_id"])
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 KOR_VOLUME_CTE = r"""
 kor_lines AS (

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelens.operators import events as ev
-from spikelens.plans.panel import PANEL_CTE, reference_panel
+from spikelens.plans.panel import PANEL_CTE, main_panel
 from spikelens.sources import tables
 
 
@@ -70,10 +70,10 @@ def duplicate_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def weekend_event_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KOR volume on event dates that are not panel dates, lost by the panel join."""
     volume = ev.daily_volume(tables.event_lines(spark, tables_dir))
-    return ev.weekend_event_loss(volume, reference_panel(spark, tables_dir).select("date"))
+    return ev.weekend_event_loss(volume, main_panel(spark, tables_dir).select("date"))
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 PARSED_LINES_CTE = r"""
 parsed AS (

@@ -97,7 +97,7 @@ def change_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).select("series_id", F.col("q").cast("double").alias("q"), F.col("value").alias("value"))
 
 
-# Reference SQL (DuckDB dialect) over the input tables registered as views
+# Equivalent SQL (DuckDB dialect) over the input tables registered as views
 # under their own names; used by the tests to check the jobs above.
 
 OBSERVATION_ENTRIES_CTE = r"""

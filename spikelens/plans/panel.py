@@ -13,11 +13,11 @@ from spikelens.sources import tables
 from spikelens.sources.stores import write_panel_csv
 from spikelens.workspace import Workspace
 
-ALIASES = panel_ops.REFERENCE_ALIASES
+ALIASES = panel_ops.PANEL_ALIASES
 
 
-def reference_current(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Current observations of the three reference series only.
+def main_current(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Current observations of the three panel series only.
 
     The fetches are narrowed to the chosen series (a semi-join with the few
     catalog rows) before their documents are exploded and merged.
@@ -30,11 +30,11 @@ def reference_current(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def selected_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     catalog = tables.series_catalog(spark, tables_dir)
-    return panel_ops.select_series(catalog, reference_current(spark, tables_dir), ALIASES)
+    return panel_ops.select_series(catalog, main_current(spark, tables_dir), ALIASES)
 
 
 def select_series(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The three reference series from 2015-01-01, long form under their aliases."""
+    """The three panel series from 2015-01-01, long form under their aliases."""
     return selected_series(spark, tables_dir)
 
 
@@ -50,16 +50,16 @@ def forward_fill(spark: SparkSession, tables_dir: str) -> DataFrame:
     return forward_fill_op(align_series(spark, tables_dir), ALIASES)
 
 
-def reference_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The filled reference panel (date, USDKRW, WTI, DXY), computed, not stored."""
+def main_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The filled main panel (date, USDKRW, WTI, DXY), computed, not stored."""
     catalog = tables.series_catalog(spark, tables_dir)
-    return panel_ops.build_panel(catalog, reference_current(spark, tables_dir), ALIASES)
+    return panel_ops.build_panel(catalog, main_current(spark, tables_dir), ALIASES)
 
 
 def build_panel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Build the reference panel and store it as CSV; fails if it is empty."""
+    """Build the main panel and store it as CSV; fails if it is empty."""
     ws = Workspace.for_inputs(spark, tables_dir)
-    return write_panel_csv(reference_panel(spark, tables_dir), ws.panel)
+    return write_panel_csv(main_panel(spark, tables_dir), ws.panel)
 
 
 def build_panels_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -69,11 +69,11 @@ def build_panels_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def panel_calendar_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Weekdays missing from the reference panel, with the panel dates around them."""
-    return panel_ops.panel_calendar_gaps(reference_panel(spark, tables_dir).select("date"))
+    """Weekdays missing from the main panel, with the panel dates around them."""
+    return panel_ops.panel_calendar_gaps(main_panel(spark, tables_dir).select("date"))
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 PANEL_CTE = OBSERVATION_ENTRIES_CTE + r""",
 selected AS (

@@ -18,7 +18,7 @@ from spikelens.operators import spikes as sp
 from spikelens.plans.archives import day_status, land_days
 from spikelens.plans.dataset import dataset_rows, store_dataset
 from spikelens.plans.inference import predict_and_log
-from spikelens.plans.panel import reference_panel
+from spikelens.plans.panel import main_panel
 from spikelens.plans.training import fit_and_report, final_model
 from spikelens.sources import tables
 from spikelens.sources.event_store import EventStore
@@ -31,7 +31,7 @@ AS_OF = sp.AS_OF
 def _stage_panel(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
     path = f"{base}/panel"
     if not committed(spark, path):
-        write_panel_csv(reference_panel(spark, tables_dir), path)
+        write_panel_csv(main_panel(spark, tables_dir), path)
     return read_panel_csv(spark, path)
 
 

@@ -53,7 +53,7 @@ def live_prediction_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     return metrics(live_pairs(spark, tables_dir))
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 PARSED_LOG_CTE = r"""
 cleaned AS (

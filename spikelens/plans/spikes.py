@@ -9,19 +9,19 @@ from spikelens.operators import events as ev
 from spikelens.operators import spikes as sp
 from spikelens.operators.panel import build_panels_by_target as panels_by_target
 from spikelens.plans.observations import current_observations
-from spikelens.plans.panel import PANEL_CTE, PANELS_BY_TARGET_CTE, reference_panel
+from spikelens.plans.panel import PANEL_CTE, PANELS_BY_TARGET_CTE, main_panel
 from spikelens.sources import tables
 from spikelens.sources.stores import write_parquet
 from spikelens.workspace import Workspace
 
 
-def reference_spikes(spark: SparkSession, tables_dir: str, k: int = sp.K) -> DataFrame:
-    return sp.top_spikes(sp.changes(reference_panel(spark, tables_dir), "USDKRW"), k)
+def main_spikes(spark: SparkSession, tables_dir: str, k: int = sp.K) -> DataFrame:
+    return sp.top_spikes(sp.changes(main_panel(spark, tables_dir), "USDKRW"), k)
 
 
 def top_spikes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The 15 largest daily rises of the target rate."""
-    return reference_spikes(spark, tables_dir)
+    return main_spikes(spark, tables_dir)
 
 
 def spikes_by_series(spark: SparkSession, tables_dir: str, k: int = sp.K) -> DataFrame:
@@ -38,7 +38,7 @@ def top_spikes_by_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def planned_days(
     spark: SparkSession, tables_dir: str, as_of: str = sp.AS_OF, days: int = sp.LOOKBACK_DAYS
 ) -> DataFrame:
-    return sp.plan_days(reference_spikes(spark, tables_dir), as_of, days)
+    return sp.plan_days(main_spikes(spark, tables_dir), as_of, days)
 
 
 def plan_event_days(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -61,13 +61,13 @@ def plan_event_days_by_target(spark: SparkSession, tables_dir: str) -> DataFrame
 
 def spike_event_study(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean news volume 0..5 days before the spikes, against the daily baseline."""
-    panel = reference_panel(spark, tables_dir)
+    panel = main_panel(spark, tables_dir)
     spikes = sp.top_spikes(sp.changes(panel, "USDKRW"))
     volume = ev.daily_volume(tables.event_lines(spark, tables_dir))
     return sp.spike_event_study(spikes, volume, panel.select("date"))
 
 
-# Reference SQL (DuckDB dialect); see ``spikelens.plans.observations``.
+# Equivalent SQL (DuckDB dialect); see ``spikelens.plans.observations``.
 
 SPIKES_CTE = PANEL_CTE + r""",
 changes AS (

@@ -17,7 +17,7 @@ from spikelens.plans.dataset import (
     compute_dataset_by_target,
     vector_rows,
 )
-from spikelens.plans.panel import reference_panel
+from spikelens.plans.panel import main_panel
 from spikelens.sources.stores import path_exists, write_parquet
 from spikelens.workspace import Workspace
 
@@ -145,7 +145,7 @@ def oil_lag_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def train_next_day_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A binary forest for tomorrow's spike; test rows, the newest (unlabelled) one included."""
-    target = an.next_day_target(reference_panel(spark, tables_dir)).select("date", "target")
+    target = an.next_day_target(main_panel(spark, tables_dir)).select("date", "target")
     rows = (
         vector_rows(compute_dataset(spark, tables_dir))
         .join(target, "date")
