@@ -23,7 +23,7 @@ from spikelens.functions import event_id, extract_field, parse_yyyymmdd
 KEYWORD = "KOR"
 TONE_FIELD = 18
 IMPACT_FIELD = 14
-# At most this many catalog keywords are matched in one pass of JVM expressions.
+# Keywords matched per pass over the lines by one JVM array expression.
 MAX_INLINE_KEYWORDS = 2000
 
 
@@ -144,31 +144,35 @@ def target_keywords(catalog: DataFrame) -> DataFrame:
     )
 
 
-def keyword_list(catalog: DataFrame, limit: int = MAX_INLINE_KEYWORDS) -> list[str]:
-    """The target keywords as a sorted list, refusing more than ``limit``.
+def keyword_list(catalog: DataFrame) -> list[str]:
+    """The target keywords as a sorted list.
 
     The list is a dimension of the catalog (one entry per target keyword),
-    so it is small; the check keeps it from growing without a bound.
+    read once on the driver to build the matching expression.
     """
-    rows = target_keywords(catalog).limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(
-            f"more than {limit} target keywords; match them with tag_keywords_by_automaton"
-        )
-    return sorted(r.keyword for r in rows)
+    return sorted(r.keyword for r in target_keywords(catalog).collect())
 
 
-def tag_keywords(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
+def tag_keywords(
+    lines: DataFrame, keywords: Sequence[str], chunk: int = MAX_INLINE_KEYWORDS
+) -> DataFrame:
     """One row per (line, keyword it contains); a line with several keywords repeats.
 
     Matching is a JVM array filter over the keyword list, evaluated in the
-    scan's codegen stage; no join and no shuffle.
+    scan's codegen stage: no join and no shuffle. Very long keyword lists
+    are matched in chunks of ``chunk`` keywords, one pass over the lines each.
     """
     if not keywords:
         return lines.select("*", F.lit(None).cast("string").alias("keyword")).where(F.lit(False))
-    arr = F.array(*[F.lit(k) for k in keywords])
-    hits = F.filter(arr, lambda k: F.instr(F.col("value"), k) > 0)
-    return lines.select("*", F.explode(hits).alias("keyword"))
+    parts = []
+    for start in range(0, len(keywords), chunk):
+        arr = F.array(*[F.lit(k) for k in keywords[start : start + chunk]])
+        hits = F.filter(arr, lambda k: F.instr(F.col("value"), k) > 0)
+        parts.append(lines.select("*", F.explode(hits).alias("keyword")))
+    tagged = parts[0]
+    for p in parts[1:]:
+        tagged = tagged.unionByName(p)
+    return tagged
 
 
 def daily_volume_by_keyword(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:

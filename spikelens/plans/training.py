@@ -167,7 +167,7 @@ def target_models_dir(ws: Workspace) -> str:
     return ws.path("models_by_target")
 
 
-def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism: int = 4) -> DataFrame:
+def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism: int = 6) -> DataFrame:
     """One tuned forest per target with rows on both sides of the cutoff; test predictions.
 
     Targets are independent Spark ML jobs run side by side from a thread pool;
@@ -185,7 +185,7 @@ def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism
     def run(series_id: str):
         mine = rows.where(F.col("series_id") == series_id)
         train, test = split(mine)
-        best, trials = ml.tune_forest(train, test, parallelism=2)
+        best, trials = ml.tune_forest(train, test, parallelism=3)
         folder = f"{target_models_dir(ws)}/{safe_name(series_id)}"
         ml.save_model(best, folder)
         return ml.score(best, test).select("series_id", "date", "label", "prediction")
