@@ -228,12 +228,8 @@ def test_keyword_tagging_counts_each_keyword_once_per_line(spark):
     lines = lines_df(spark, values)
     whole = ev.daily_volume_by_keyword(lines, ["KOR", "USA"])
     chunked = ev.tag_keywords(lines, ["KOR", "USA"], chunk=1)
-    got = sorted((r.keyword, r.date, r.volume) for r in whole.collect())
-    assert got == [
-        ("KOR", D(2024, 1, 2), 2),
-        ("USA", None, 1),
-        ("USA", D(2024, 1, 2), 1),
-    ]
+    got = {(r.keyword, r.date): r.volume for r in whole.collect()}
+    assert got == {("KOR", D(2024, 1, 2)): 2, ("USA", None): 1, ("USA", D(2024, 1, 2)): 1}
     assert sorted((r.value, r.keyword) for r in chunked.collect()) == sorted(
         (r.value, r.keyword) for r in ev.tag_keywords(lines, ["KOR", "USA"]).collect()
     )
