@@ -78,8 +78,8 @@ parsed AS (
 ),
 typed AS (
     SELECT run_id, logged_at, valid,
-           CASE WHEN valid THEN CAST(strptime(m.d, '%Y-%m-%d') AS DATE) END AS date,
-           CASE WHEN valid THEN CAST(m.c AS DOUBLE) END AS prediction,
+           CASE WHEN valid THEN CAST(try_strptime(m.d, '%Y-%m-%d') AS DATE) END AS date,
+           CASE WHEN valid THEN TRY_CAST(m.c AS DOUBLE) END AS prediction,
            CASE WHEN valid THEN CASE m.c WHEN '2.0' THEN 'Spike' WHEN '0.0' THEN 'Plunge' ELSE 'Sideways' END END
                AS class_name
     FROM parsed
