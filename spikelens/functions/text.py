@@ -8,6 +8,8 @@ and raw lines may end in a carriage return.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def extract_field(line: ColumnOrName, index: int = 1, sep: str = "\t") -> Column
     The split is bounded to ``index + 2`` parts, so long trailing fields
     (URLs) are not cut into pieces that are thrown away.
     """
-    parts = F.split(_col(line), _quote(sep), index + 2)
+    parts = F.split(_col(line), re.escape(sep), index + 2)
     return F.get(parts, index)
 
 
@@ -55,9 +57,3 @@ def strip_blanks(text: ColumnOrName) -> Column:
 def is_decimal_text(text: ColumnOrName) -> Column:
     """True for a finite plain decimal: optional sign, digits, optional fraction."""
     return _col(text).rlike(r"^[+-]?[0-9]+(\.[0-9]+)?\z")
-
-
-def _quote(sep: str) -> str:
-    import re
-
-    return re.escape(sep) if sep != "\t" else "\t"

@@ -98,11 +98,6 @@ def validate_fetches(fetches: DataFrame) -> DataFrame:
     return failed.unionByName(entries)
 
 
-def observation_order() -> list:
-    """Ordering of candidates for one (series, date): the greatest wins."""
-    return [F.col("fetched_at"), F.col("fetch_id"), F.col("pos")]
-
-
 def current_observations(candidates: DataFrame, keep_pos: bool = False) -> DataFrame:
     """One row per (series_id, date): the candidate of the newest fetch.
 
