@@ -23,8 +23,8 @@ from spikelens.functions import event_id, extract_field, parse_yyyymmdd
 KEYWORD = "KOR"
 TONE_FIELD = 18
 IMPACT_FIELD = 14
-# Keywords matched per pass over the lines by one JVM array expression.
-MAX_INLINE_KEYWORDS = 2000
+# Keywords per generated matching expression; longer lists are split into pieces.
+MAX_INLINE_KEYWORDS = 200
 
 
 def parse_event_lines(lines: DataFrame) -> DataFrame:
@@ -153,26 +153,35 @@ def keyword_list(catalog: DataFrame) -> list[str]:
     return sorted(r.keyword for r in target_keywords(catalog).collect())
 
 
+def matched_keywords(value: Column, keywords: Sequence[str]) -> Column:
+    """Array of the keywords that ``value`` contains, in list order, each at most once.
+
+    Built from plain ``CASE WHEN contains`` expressions (compiled by
+    whole-stage codegen, unlike lambda functions), then compacted.
+    """
+    return F.array_compact(
+        F.array(*[F.when(value.contains(k), F.lit(k)) for k in keywords])
+    )
+
+
 def tag_keywords(
     lines: DataFrame, keywords: Sequence[str], chunk: int = MAX_INLINE_KEYWORDS
 ) -> DataFrame:
     """One row per (line, keyword it contains); a line with several keywords repeats.
 
-    Matching is a JVM array filter over the keyword list, evaluated in the
-    scan's codegen stage: no join and no shuffle. Very long keyword lists
-    are matched in chunks of ``chunk`` keywords, one pass over the lines each.
+    Matching runs in the scan's codegen stage: no join and no shuffle. Very
+    long keyword lists are matched in chunks of ``chunk`` keywords whose
+    results are concatenated, still in a single pass over the lines.
     """
     if not keywords:
         return lines.select("*", F.lit(None).cast("string").alias("keyword")).where(F.lit(False))
-    parts = []
-    for start in range(0, len(keywords), chunk):
-        arr = F.array(*[F.lit(k) for k in keywords[start : start + chunk]])
-        hits = F.filter(arr, lambda k: F.instr(F.col("value"), k) > 0)
-        parts.append(lines.select("*", F.explode(hits).alias("keyword")))
-    tagged = parts[0]
-    for p in parts[1:]:
-        tagged = tagged.unionByName(p)
-    return tagged
+    value = F.col("value")
+    pieces = [
+        matched_keywords(value, keywords[start : start + chunk])
+        for start in range(0, len(keywords), chunk)
+    ]
+    hits = pieces[0] if len(pieces) == 1 else F.concat(*pieces)
+    return lines.select("*", F.explode(hits).alias("keyword"))
 
 
 def daily_volume_by_keyword(lines: DataFrame, keywords: Sequence[str]) -> DataFrame:
