@@ -16,7 +16,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikelens.functions import label_moves, pct_change
-from spikelens.operators.windows import drop_incomplete, feature_columns, lag_features, ordered
+from spikelens.operators.windows import (
+    blocked_select,
+    drop_incomplete,
+    feature_columns,
+    lag_features,
+    ordered,
+)
 
 FEATURE_SOURCES = ("WTI", "DXY", "NewsVolume")
 N_LAGS = 5
@@ -54,13 +60,22 @@ def label_and_features(
     """Change, label and the lag/mean/stddev features, incomplete rows dropped.
 
     Returns ``(keys..., date, <features...>, label, <target>)``. All window
-    columns share one partitioning and order, so Spark runs a single sort.
+    columns share one partitioning and order, so Spark runs a single sort;
+    without keys the rows are windowed in blocks (``blocked_select``).
     """
-    w = ordered(keys)
-    change = pct_change(F.col(target), F.lag(target, 1).over(w))
-    feats = lag_features(sources, n, keys)
     names = feature_columns(sources, n)
-    rows = df.select(*keys, "date", target, change.alias("change"), *feats)
+
+    def build(window_keys):
+        w = ordered(window_keys)
+        change = pct_change(F.col(target), F.lag(target, 1).over(w))
+        return [change.alias("change"), *lag_features(sources, n, window_keys)]
+
+    base = df.select(*keys, "date", target, *sources)
+    if keys:
+        rows = base.select(*keys, "date", target, *build(list(keys)))
+    else:
+        # One long series: evaluate the row frames block by block, in parallel.
+        rows = blocked_select(base, build, before=n).select("date", target, "change", *names)
     rows = drop_incomplete(rows, [*names, "change"])
     return rows.select(
         *keys, "date", *names, label_moves(F.col("change"), up, down).alias("label"), target

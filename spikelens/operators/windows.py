@@ -32,8 +32,12 @@ def forward_fill(
 ) -> DataFrame:
     """Each null takes the column's latest earlier non-null value, without limit.
 
-    Values never come from later rows; nulls before a column's first value stay.
+    Values never come from later rows; nulls before a column's first value
+    stay. Without keys the fill runs per time bucket (see
+    ``forward_fill_blocked``) instead of in one task.
     """
+    if not keys:
+        return forward_fill_blocked(df, cols, keys, order)
     w = ordered(keys, order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     filled = {c: F.last(c, ignorenulls=True).over(w).alias(c) for c in cols}
     return df.select(*[filled.get(c, F.col(c)) for c in df.columns])
@@ -51,6 +55,13 @@ def pct_change(
     order: str = "date",
 ) -> DataFrame:
     """Percent change from the previous row: ``(x - p) / p * 100``; null on the first row or p = 0."""
+    if not keys:
+        return blocked_select(
+            df,
+            lambda wk: [pct_change_expr(F.col(col), F.lag(col).over(ordered(wk, order))).alias(out)],
+            before=1,
+            order=order,
+        )
     return df.withColumn(out, pct_change_expr(F.col(col), previous(col, keys, order)))
 
 
@@ -93,3 +104,110 @@ def trailing_stddev(col: str, n: int = 5, keys: Sequence[str] = (), order: str =
 def drop_incomplete(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Drop rows with a null or NaN in any of ``cols`` (only those stay live for pruning)."""
     return df.dropna(how="any", subset=list(cols))
+
+
+# --- Blocked windows for one long series -------------------------------------
+#
+# A window without partition keys runs in a single task. For one long series
+# the rows are instead numbered globally (row numbers inside time buckets plus
+# the running total of earlier buckets' sizes, taken from a one-row-per-bucket
+# summary), cut into blocks of BLOCK_ROWS consecutive rows, and each block gets
+# a copy of the few rows just before it (and after it, for leads). Bounded row
+# frames are then evaluated per block, in parallel, and the copies dropped.
+# Forward fill fills inside each bucket and takes the carry-in value of
+# earlier buckets from the same kind of per-bucket summary.
+
+BLOCK_ROWS = 512
+
+
+def _bucket(order: str) -> Column:
+    return F.year(order)
+
+
+def number_rows(df: DataFrame, keys: Sequence[str] = (), order: str = "date") -> DataFrame:
+    """Add ``_g``, the 0-based position of each row in (keys, order), without a global sort."""
+    bucketed = df.withColumn("_bucket", _bucket(order))
+    sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
+    before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sizes.select(
+        *keys, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
+    )
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order)
+    numbered = bucketed.withColumn("_rn", F.row_number().over(inside))
+    return (
+        numbered.join(offsets, [*keys, "_bucket"])
+        .withColumn("_g", F.col("_offset") + F.col("_rn") - 1)
+        .drop("_bucket", "_rn", "_offset")
+    )
+
+
+def with_halo(
+    numbered: DataFrame, before: int, after: int = 0, block_rows: int = BLOCK_ROWS
+) -> DataFrame:
+    """Rows tagged with block ``_blk`` plus flagged copies (``_halo``) of neighbouring rows."""
+    if before > block_rows or after > block_rows:
+        raise ValueError("a block must be at least as long as the window frame")
+    blk = F.floor(F.col("_g") / F.lit(block_rows)).cast("long")
+    pos = F.col("_g") % F.lit(block_rows)
+    core = numbered.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
+    parts = [core]
+    if before > 0:
+        parts.append(
+            numbered.where(pos >= block_rows - before)
+            .withColumn("_blk", blk + 1)
+            .withColumn("_halo", F.lit(True))
+        )
+    if after > 0:
+        parts.append(
+            numbered.where(pos < after).withColumn("_blk", blk - 1).withColumn("_halo", F.lit(True))
+        )
+    out = parts[0]
+    for p in parts[1:]:
+        out = out.unionByName(p)
+    return out
+
+
+def blocked_select(
+    df: DataFrame,
+    build,
+    before: int,
+    after: int = 0,
+    keys: Sequence[str] = (),
+    order: str = "date",
+    block_rows: int = BLOCK_ROWS,
+) -> DataFrame:
+    """Evaluate ``build(window_keys)`` (a list of columns) over blocks of rows, in parallel.
+
+    ``build`` receives the partition columns to use in its windows and must
+    return columns whose frames reach at most ``before`` rows back and
+    ``after`` rows ahead. Returns the original columns plus the built ones.
+    """
+    haloed = with_halo(number_rows(df, keys, order), before, after, block_rows)
+    cols = build([*keys, "_blk"])
+    evaluated = haloed.select(*df.columns, "_halo", *cols)
+    return evaluated.where(~F.col("_halo")).drop("_halo")
+
+
+def forward_fill_blocked(
+    df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), order: str = "date"
+) -> DataFrame:
+    """``forward_fill`` evaluated per time bucket, with carry-in values from earlier buckets."""
+    bucketed = df.withColumn("_bucket", _bucket(order))
+    inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    partial = bucketed.select(
+        *[F.last(c, ignorenulls=True).over(inside).alias(c) if c in cols else F.col(c) for c in df.columns],
+        "_bucket",
+    )
+    last_in_bucket = bucketed.groupBy(*keys, "_bucket").agg(
+        *[F.max_by(c, F.when(F.col(c).isNotNull(), F.col(order))).alias(c) for c in cols]
+    )
+    earlier = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
+    carry = last_in_bucket.select(
+        *keys, "_bucket", *[F.last(c, ignorenulls=True).over(earlier).alias(f"_carry_{c}") for c in cols]
+    )
+    joined = partial.join(carry, [*keys, "_bucket"])
+    return joined.select(
+        *[F.coalesce(F.col(c), F.col(f"_carry_{c}")).alias(c) if c in cols else F.col(c) for c in df.columns]
+    )

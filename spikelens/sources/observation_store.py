@@ -40,13 +40,13 @@ class ObservationStore:
     def upsert(self, candidates: DataFrame) -> None:
         """Merge clean observation entries (with fetch_id, fetched_at, pos) into the store."""
         batch = current_observations(candidates, keep_pos=True).select(*CANDIDATE_COLUMNS)
-        if self.exists():
-            touched = batch.select("series_id").distinct()
-            kept = self.stored().join(touched, "series_id", "left_semi").select(*CANDIDATE_COLUMNS)
-            merged = current_observations(kept.unionByName(batch), keep_pos=True)
-        else:
-            merged = batch
-        # Materialise in the shared checkpoint folder: the write below replaces
-        # partitions that the merge reads.
+        if not self.exists():
+            overwrite_partitions(batch, self.path, ["series_id"])
+            return
+        touched = batch.select("series_id").distinct()
+        kept = self.stored().join(touched, "series_id", "left_semi").select(*CANDIDATE_COLUMNS)
+        merged = current_observations(kept.unionByName(batch), keep_pos=True)
+        # Materialised in the shared checkpoint folder first: the write below
+        # replaces partitions that the merge reads.
         stable = merged.select(*CANDIDATE_COLUMNS).checkpoint(eager=True)
         overwrite_partitions(stable, self.path, ["series_id"])
