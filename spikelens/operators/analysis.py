@@ -12,7 +12,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikelens.operators.windows import ordered
+from spikelens.operators.windows import blocked_select, ordered
 
 CUTOFF = "2024-01-01"
 
@@ -31,10 +31,11 @@ def target_lags(
     panel: DataFrame, dataset_dates: DataFrame, target: str = "USDKRW", n: int = 5
 ) -> DataFrame:
     """Lags 1..n of the target itself, on the dataset's dates."""
-    w = ordered()
-    lags = panel.select(
-        "date", *[F.lag(target, i).over(w).alias(f"{target}_lag{i}") for i in range(1, n + 1)]
-    )
+    lags = blocked_select(
+        panel.select("date", target),
+        lambda wk: [F.lag(target, i).over(ordered(wk)).alias(f"{target}_lag{i}") for i in range(1, n + 1)],
+        before=n,
+    ).drop(target)
     return lags.join(dataset_dates.select("date"), "date", "left_semi")
 
 
@@ -44,12 +45,19 @@ def next_day_target(
     """(date, change, next_change, target): 1 when the next row's change is above ``up``."""
     from spikelens.functions import pct_change
 
-    w = ordered(keys)
-    with_change = panel.select(
-        *keys, "date", pct_change(F.col(target), F.lag(target).over(w)).alias("change")
-    )
-    nxt = with_change.select(
-        *keys, "date", "change", F.lead("change").over(w).alias("next_change")
+    base = panel.select(*keys, "date", target)
+    with_change = blocked_select(
+        base,
+        lambda wk: [pct_change(F.col(target), F.lag(target).over(ordered(wk))).alias("change")],
+        before=1,
+        keys=keys,
+    ).drop(target)
+    nxt = blocked_select(
+        with_change,
+        lambda wk: [F.lead("change").over(ordered(wk)).alias("next_change")],
+        before=0,
+        after=1,
+        keys=keys,
     )
     return nxt.select(
         *keys,
@@ -78,15 +86,21 @@ def oil_lag_correlation(
     """(lag, n, corr): Pearson correlation of the rate's change with oil's change ``lag`` rows earlier."""
     from spikelens.functions import pct_change
 
-    w = ordered()
-    ch = panel.select(
-        "date",
-        pct_change(F.col(fx), F.lag(fx).over(w)).alias("fx_change"),
-        pct_change(F.col(oil), F.lag(oil).over(w)).alias("oil_change"),
-    )
-    lagged = ch.select(
-        "fx_change",
-        *[F.lag("oil_change", lag).over(w).alias(f"oil_{lag}") for lag in range(max_lag + 1)],
+    ch = blocked_select(
+        panel.select("date", fx, oil),
+        lambda wk: [
+            pct_change(F.col(fx), F.lag(fx).over(ordered(wk))).alias("fx_change"),
+            pct_change(F.col(oil), F.lag(oil).over(ordered(wk))).alias("oil_change"),
+        ],
+        before=1,
+    ).select("date", "fx_change", "oil_change")
+    lagged = blocked_select(
+        ch,
+        lambda wk: [
+            F.lag("oil_change", lag).over(ordered(wk)).alias(f"oil_{lag}")
+            for lag in range(max_lag + 1)
+        ],
+        before=max_lag,
     )
     pairs = lagged.select(
         "fx_change",
@@ -122,8 +136,11 @@ def oil_lag_correlation(
 
 def yesterday_baseline(dataset: DataFrame, cutoff: str = CUTOFF) -> DataFrame:
     """Test rows with the previous dataset row's label as the prediction."""
-    w = ordered()
-    prev = dataset.select("date", "label", F.lag("label").over(w).alias("prediction"))
+    prev = blocked_select(
+        dataset.select("date", "label"),
+        lambda wk: [F.lag("label").over(ordered(wk)).alias("prediction")],
+        before=1,
+    )
     return prev.where(
         (F.col("date") >= F.lit(cutoff).cast("date")) & F.col("prediction").isNotNull()
     )

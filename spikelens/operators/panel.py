@@ -120,12 +120,18 @@ def panel_calendar_gaps(panel: DataFrame) -> DataFrame:
     dates around it. The calendar is generated from consecutive panel dates,
     so the work is proportional to the span, not to a cross product.
     """
-    from spikelens.operators.windows import ordered
-
-    w = ordered()
-    pairs = panel.select(
-        F.col("date").alias("prev_date"), F.lead("date").over(w).alias("next_date")
-    ).where(F.date_diff("next_date", "prev_date") > 1)
+    from spikelens.operators.windows import blocked_select, ordered
+
+    pairs = (
+        blocked_select(
+            panel.select("date"),
+            lambda wk: [F.lead("date").over(ordered(wk)).alias("next_date")],
+            before=0,
+            after=1,
+        )
+        .select(F.col("date").alias("prev_date"), "next_date")
+        .where(F.date_diff("next_date", "prev_date") > 1)
+    )
     days = pairs.select(
         "prev_date",
         "next_date",

@@ -20,6 +20,10 @@ def test_panels_by_target_match_sql(spark, sf001):
     assert_same(panel.build_panels_by_target(spark, sf001), sf001, panel.BUILD_PANELS_BY_TARGET_SQL)
 
 
+def test_calendar_gaps_match_sql(spark, sf001):
+    assert_same(panel.panel_calendar_gaps(spark, sf001), sf001, panel.PANEL_CALENDAR_GAPS_SQL)
+
+
 def test_observation_jobs_match_sql(spark, sf001):
     for job, sql in [
         (observations.scan_observations, observations.SCAN_OBSERVATIONS_SQL),
