@@ -213,6 +213,28 @@ def daily_event_scores_by_keyword(
     return _scores(parsed, ["keyword"], tone_field, impact_field)
 
 
+ACTOR_COUNTRY_FIELDS = (7, 10)
+
+
+def country_volume(lines: DataFrame, fields: Sequence[int] = ACTOR_COUNTRY_FIELDS) -> DataFrame:
+    """Per (country code, event date): lines naming the country as either actor.
+
+    A line counts once per distinct non-empty code among ``fields``; lines
+    without a readable event date are left out. This is the daily news
+    volume of every country at once, from which new target keywords can be
+    chosen.
+    """
+    codes = F.array_distinct(
+        F.array_compact(
+            F.array(*[F.nullif(extract_field("value", i), F.lit("")) for i in fields])
+        )
+    )
+    tagged = lines.select(
+        parse_yyyymmdd(extract_field("value", 1)).alias("date"), F.explode(codes).alias("country")
+    ).where(F.col("date").isNotNull())
+    return tagged.groupBy("country", "date").agg(F.count("*").alias("volume"))
+
+
 def event_line_quality(lines: DataFrame, keyword: str = KEYWORD) -> DataFrame:
     """Per archive day: lines, short, badly dated, late, early, repeated and keyword lines.
 

@@ -67,6 +67,11 @@ def duplicate_event_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ev.duplicate_event_lines(tables.event_lines(spark, tables_dir))
 
 
+def keyword_volume_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily news volume of every actor country code, to choose keywords for new targets."""
+    return ev.country_volume(tables.event_lines(spark, tables_dir))
+
+
 def weekend_event_loss(spark: SparkSession, tables_dir: str) -> DataFrame:
     """KOR volume on event dates that are not panel dates, lost by the panel join."""
     volume = ev.daily_volume(tables.event_lines(spark, tables_dir))
@@ -175,6 +180,19 @@ SELECT value, count(*) AS n_rows, count(DISTINCT file_name) AS n_files,
 FROM event_lines GROUP BY value HAVING count(*) > 1
 """
 
+KEYWORD_VOLUME_BY_COUNTRY_SQL = f"""
+WITH {PARSED_LINES_CTE},
+codes AS (
+    SELECT event_date, value,
+           list_distinct(list_filter([nullif(string_split(value, chr(9))[8], ''),
+                                      nullif(string_split(value, chr(9))[11], '')], lambda x: x IS NOT NULL)) AS cs
+    FROM parsed WHERE event_date IS NOT NULL
+)
+SELECT country, event_date AS date, count(*) AS volume
+FROM (SELECT event_date, unnest(cs) AS country FROM codes)
+GROUP BY 1, 2
+"""
+
 WEEKEND_EVENT_LOSS_SQL = f"""
 WITH {PANEL_CTE}, {PARSED_LINES_CTE},
 vol AS (SELECT event_date AS date, count(*) AS volume FROM parsed WHERE kw GROUP BY 1)

@@ -53,6 +53,7 @@ def test_event_jobs_match_sql(spark, sf001):
         (events.late_event_lines, events.LATE_EVENT_LINES_SQL),
         (events.duplicate_event_lines, events.DUPLICATE_EVENT_LINES_SQL),
         (events.weekend_event_loss, events.WEEKEND_EVENT_LOSS_SQL),
+        (events.keyword_volume_by_country, events.KEYWORD_VOLUME_BY_COUNTRY_SQL),
     ]:
         assert_same(job(spark, sf001), sf001, sql, rel=1e-7)
 
