@@ -23,7 +23,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikelens.operators.metrics import confusion_counts, summary_metrics
+from spikelens.operators.metrics import summary_metrics
 
 SEED = 42
 TRAIN_PARTITIONS = 8
@@ -81,7 +81,8 @@ def score(model, df: DataFrame) -> DataFrame:
     return model.transform(df)
 
 
-def class_probabilities(scored: DataFrame, n_classes: int = 3) -> list:
+def class_probabilities(n_classes: int = 3) -> list:
+    """Columns p0..p<n-1> unpacked from the ``probability`` vector."""
     arr = vector_to_array("probability")
     return [arr[i].alias(f"p{i}") for i in range(n_classes)]
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spikelens.operators import events as ev
 from spikelens.plans.panel import PANEL_CTE, main_panel

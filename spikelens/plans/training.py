@@ -42,7 +42,7 @@ def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     train, test = split(rows)
     model = ml.train_forest(train, FIXED)
     scored = ml.score(model, test)
-    return scored.select("date", "label", "prediction", *ml.class_probabilities(scored))
+    return scored.select("date", "label", "prediction", *ml.class_probabilities())
 
 
 def tune_forest(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -11,7 +11,6 @@ newer stored value, and replaying a batch changes nothing.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spikelens import schemas
 from spikelens.operators.observations import current_observations
