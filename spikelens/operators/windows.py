@@ -125,8 +125,13 @@ def _bucket(order: str) -> Column:
 
 
 def number_rows(df: DataFrame, keys: Sequence[str] = (), order: str = "date") -> DataFrame:
-    """Add ``_g``, the 0-based position of each row in (keys, order), without a global sort."""
-    bucketed = df.withColumn("_bucket", _bucket(order))
+    """Add ``_g``, the 0-based position of each row in (keys, order), without a global sort.
+
+    The input (one row per date of a series) is checkpointed first: it is read
+    twice below, for the bucket sizes and for the numbering, and must not
+    recompute the scans and shuffles that produced it.
+    """
+    bucketed = df.checkpoint(eager=True).withColumn("_bucket", _bucket(order))
     sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -144,27 +149,25 @@ def number_rows(df: DataFrame, keys: Sequence[str] = (), order: str = "date") ->
 def with_halo(
     numbered: DataFrame, before: int, after: int = 0, block_rows: int = BLOCK_ROWS
 ) -> DataFrame:
-    """Rows tagged with block ``_blk`` plus flagged copies (``_halo``) of neighbouring rows."""
+    """Rows tagged with block ``_blk`` plus flagged copies (``_halo``) of neighbouring rows.
+
+    Copies are generated from each row in the same pass (no union), so the
+    input is read once.
+    """
     if before > block_rows or after > block_rows:
         raise ValueError("a block must be at least as long as the window frame")
     blk = F.floor(F.col("_g") / F.lit(block_rows)).cast("long")
     pos = F.col("_g") % F.lit(block_rows)
-    core = numbered.withColumn("_blk", blk).withColumn("_halo", F.lit(False))
-    parts = [core]
+
+    def target(block: Column, halo: bool) -> Column:
+        return F.struct(block.alias("_blk"), F.lit(halo).alias("_halo"))
+
+    targets = [target(blk, False)]
     if before > 0:
-        parts.append(
-            numbered.where(pos >= block_rows - before)
-            .withColumn("_blk", blk + 1)
-            .withColumn("_halo", F.lit(True))
-        )
+        targets.append(F.when(pos >= block_rows - before, target(blk + 1, True)))
     if after > 0:
-        parts.append(
-            numbered.where(pos < after).withColumn("_blk", blk - 1).withColumn("_halo", F.lit(True))
-        )
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+        targets.append(F.when(pos < after, target(blk - 1, True)))
+    return numbered.select("*", F.inline(F.array_compact(F.array(*targets))))
 
 
 def blocked_select(
@@ -191,8 +194,11 @@ def blocked_select(
 def forward_fill_blocked(
     df: DataFrame, cols: Sequence[str], keys: Sequence[str] = (), order: str = "date"
 ) -> DataFrame:
-    """``forward_fill`` evaluated per time bucket, with carry-in values from earlier buckets."""
-    bucketed = df.withColumn("_bucket", _bucket(order))
+    """``forward_fill`` evaluated per time bucket, with carry-in values from earlier buckets.
+
+    The input is checkpointed first because it is read twice (fill and summary).
+    """
+    bucketed = df.checkpoint(eager=True).withColumn("_bucket", _bucket(order))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )
