@@ -43,7 +43,7 @@ def write_panel_csv(panel: DataFrame, path: str) -> DataFrame:
     stable = panel.checkpoint(eager=True)
     if stable.isEmpty():
         raise ValueError("the panel is empty; nothing was written")
-    stable.coalesce(1).write.mode("overwrite").option("header", True).csv(path)
+    stable.write.mode("overwrite").option("header", True).csv(path)
     return stable
 
 
