@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.window import Window, WindowSpec
 
 from spikelens.functions import pct_change as pct_change_expr
+from spikelens.workspace import materialise
 
 
 def ordered(keys: Sequence[str] = (), order: str = "date") -> WindowSpec:
@@ -131,7 +132,7 @@ def number_rows(df: DataFrame, keys: Sequence[str] = (), order: str = "date") ->
     twice below, for the bucket sizes and for the numbering, and must not
     recompute the scans and shuffles that produced it.
     """
-    bucketed = df.checkpoint(eager=True).withColumn("_bucket", _bucket(order))
+    bucketed = materialise(df).withColumn("_bucket", _bucket(order))
     sizes = bucketed.groupBy(*keys, "_bucket").agg(F.count("*").alias("_n"))
     before = Window.partitionBy(*keys).orderBy("_bucket").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select(
@@ -198,7 +199,7 @@ def forward_fill_blocked(
 
     The input is checkpointed first because it is read twice (fill and summary).
     """
-    bucketed = df.checkpoint(eager=True).withColumn("_bucket", _bucket(order))
+    bucketed = materialise(df).withColumn("_bucket", _bucket(order))
     inside = Window.partitionBy(*keys, "_bucket").orderBy(order).rowsBetween(
         Window.unboundedPreceding, Window.currentRow
     )

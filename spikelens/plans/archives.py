@@ -11,12 +11,12 @@ from spikelens.sources import archives as ar
 from spikelens.sources import tables
 from spikelens.sources.event_store import EventStore, LandingStore
 from spikelens.sources.stores import write_parquet
-from spikelens.workspace import Workspace
+from spikelens.workspace import Workspace, materialise
 
 
 def classified_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every archive's classification, checkpointed so that it is decoded once per job."""
-    return ar.scan_archives(tables.event_archives(spark, tables_dir)).checkpoint(eager=True)
+    return materialise(ar.scan_archives(tables.event_archives(spark, tables_dir)))
 
 
 def scan_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -40,7 +40,7 @@ def land_days(
     classified = classified_archives(spark, tables_dir)
     if days is not None:
         classified = classified.join(days.select("day"), "day", "left_semi")
-    winners = ar.winning_archives(classified, archives).checkpoint(eager=True)
+    winners = materialise(ar.winning_archives(classified, archives))
     unusable = classified.groupBy("day").agg(F.max(F.col("usable").cast("int")).alias("any_ok"))
     write_parquet(unusable.where("any_ok = 0").select("day"), f"{reports_path}/unlandable_days")
     LandingStore(spark, landing_path).replace_days(ar.unpack_archives(archives, winners))

@@ -32,7 +32,7 @@ from spikelens.plans.dataset import FEATURES, TARGET
 from spikelens.sources import tables
 from spikelens.sources.observation_store import ObservationStore
 from spikelens.sources.stores import committed, overwrite_partitions, path_exists, write_parquet
-from spikelens.workspace import Workspace
+from spikelens.workspace import Workspace, materialise
 
 CUTOFF = "2026-01-01"
 COLUMNS = ["date", *FEATURES, "label", TARGET]
@@ -96,7 +96,7 @@ class IncrementalDataset:
         ).select(F.coalesce(F.col("n.month"), F.col("o.month")).alias("month"))
         months = changed.distinct()
         # Materialised first: the write below replaces files that the comparison reads.
-        to_write = rows.join(months, "month", "left_semi").checkpoint(eager=True)
+        to_write = materialise(rows.join(months, "month", "left_semi"))
         if not to_write.isEmpty():
             overwrite_partitions(to_write, self.dataset_path, ["month"])
 

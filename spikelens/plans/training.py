@@ -19,7 +19,7 @@ from spikelens.plans.dataset import (
 )
 from spikelens.plans.panel import main_panel
 from spikelens.sources.stores import path_exists, write_parquet
-from spikelens.workspace import Workspace
+from spikelens.workspace import Workspace, materialise
 
 CUTOFF = an.CUTOFF
 FIXED = ml.ForestSettings(num_trees=50, max_depth=5, min_rows_per_leaf=1)
@@ -33,7 +33,7 @@ def split(rows: DataFrame, cutoff: str = CUTOFF) -> tuple[DataFrame, DataFrame]:
 
 def dataset_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The dataset with its feature vector, checkpointed so that fits reuse one computation."""
-    return vector_rows(compute_dataset(spark, tables_dir)).checkpoint(eager=True)
+    return materialise(vector_rows(compute_dataset(spark, tables_dir)))
 
 
 def train_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -146,11 +146,10 @@ def oil_lag_importance(spark: SparkSession, tables_dir: str) -> DataFrame:
 def train_next_day_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     """A binary forest for tomorrow's spike; test rows, the newest (unlabelled) one included."""
     target = an.next_day_target(main_panel(spark, tables_dir)).select("date", "target")
-    rows = (
+    rows = materialise(
         vector_rows(compute_dataset(spark, tables_dir))
         .join(target, "date")
         .withColumn("next_label", F.col("target").cast("double"))
-        .checkpoint(eager=True)
     )
     train, test = split(rows)
     train = train.where(F.col("target").isNotNull())
@@ -175,7 +174,7 @@ def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism
     """
     ws = Workspace.for_inputs(spark, tables_dir)
     rows = vector_rows(compute_dataset_by_target(spark, tables_dir), "target", ["series_id"])
-    rows = rows.checkpoint(eager=True)
+    rows = materialise(rows)
     day = F.lit(CUTOFF).cast("date")
     sides = rows.groupBy("series_id").agg(
         F.count_if(F.col("date") < day).alias("n_train"), F.count_if(F.col("date") >= day).alias("n_test")
@@ -197,7 +196,7 @@ def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)
-    scored = scored.checkpoint(eager=True)
+    scored = materialise(scored)
     counts = scored.groupBy(
         "series_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
     ).agg(F.count("*").alias("n"))

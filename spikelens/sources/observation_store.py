@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from spikelens import schemas
 from spikelens.operators.observations import current_observations
 from spikelens.sources.stores import overwrite_partitions, path_exists
+from spikelens.workspace import materialise
 
 CANDIDATE_COLUMNS = ["series_id", "date", "value", "fetch_id", "fetched_at", "pos"]
 
@@ -47,5 +48,5 @@ class ObservationStore:
         merged = current_observations(kept.unionByName(batch), keep_pos=True)
         # Materialised in the shared checkpoint folder first: the write below
         # replaces partitions that the merge reads.
-        stable = merged.select(*CANDIDATE_COLUMNS).checkpoint(eager=True)
+        stable = materialise(merged.select(*CANDIDATE_COLUMNS))
         overwrite_partitions(stable, self.path, ["series_id"])

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelens import schemas
+from spikelens.workspace import materialise
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
@@ -40,7 +41,7 @@ def write_panel_csv(panel: DataFrame, path: str) -> DataFrame:
     checkpointed first so the emptiness check and the write share one
     computation, and returned as read back from the checkpoint.
     """
-    stable = panel.checkpoint(eager=True)
+    stable = materialise(panel)
     if stable.isEmpty():
         raise ValueError("the panel is empty; nothing was written")
     stable.write.mode("overwrite").option("header", True).csv(path)

@@ -41,12 +41,18 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def store_root(spark: SparkSession) -> str:
-    """Root of all stored outputs: ``spikelens.store.dir`` or ``<checkpoint dir>/spikelens``."""
+    """Root of all stored outputs: ``spikelens.store.dir`` or ``<checkpoint dir>/spikelens``.
+
+    Stores are kept per library version, so that a new version never resumes
+    a stream checkpoint or a stage written by an older one.
+    """
+    from spikelens import __version__
+
     explicit = spark.conf.get(STORE_CONF, None)
     if explicit:
         checkpoint_dir(spark)
-        return explicit.rstrip("/")
-    return posixpath.join(checkpoint_dir(spark), "spikelens")
+        return posixpath.join(explicit.rstrip("/"), f"v{__version__}")
+    return posixpath.join(checkpoint_dir(spark), "spikelens", f"v{__version__}")
 
 
 class Workspace:
@@ -101,3 +107,14 @@ class Workspace:
     @property
     def reports(self) -> str:
         return self.path("reports")
+
+
+def materialise(df):
+    """``df`` written to the shared checkpoint folder and read back, cutting its lineage.
+
+    Used where a result is read more than once, or where a later write
+    replaces the files it was computed from. Unlike a local checkpoint it
+    survives the loss of executors.
+    """
+    checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
