@@ -5,8 +5,9 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from spikelens.llm import exact_duplicates, packing, pieces
+from spikelens.llm import exact_duplicates, packing, pieces, quality, toxicity, vectors
 
 #: Environment variable naming the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -34,3 +35,41 @@ def pack_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None =
 def encode_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:
     """Digests of every document's sentence pieces and of the text they decode to."""
     return pieces.encoding_digests(_table(spark, tables_dir, "documents"), model or tokenizer_file(PIECE_BPE))
+
+
+#: Scores from which a text counts as good, and as toxic.
+GOOD, TOXIC = 0.3, 0.5
+
+
+def held_out(doc_id="doc_id"):
+    """The fifth of all documents, by a checksum of the id, that no classifier learns from."""
+    return F.crc32(F.col(doc_id).cast("string")) % 5 == 0
+
+
+def learned_labels(spark: SparkSession, tables_dir: str, label: str) -> DataFrame:
+    """``doc_id, label`` of the labels that classifiers may learn from."""
+    return _table(spark, tables_dir, "labels").select("doc_id", F.col(label).alias("label")).where(~held_out())
+
+
+def _scored(spark: SparkSession, tables_dir: str, classifier, label: str, least: float) -> DataFrame:
+    docs = _table(spark, tables_dir, "documents").select("doc_id", "text")
+    model = classifier.fit(docs, learned_labels(spark, tables_dir, label))
+    scored = classifier.score_documents(docs, model)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= least).cast("int").alias("predicted")
+    )
+
+
+def score_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How good every document's text is, learned from the labelled ones."""
+    return _scored(spark, tables_dir, quality, "quality", GOOD)
+
+
+def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How toxic every document's text is, learned from the labelled ones."""
+    return _scored(spark, tables_dir, toxicity, "toxic", TOXIC)
+
+
+def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Vectors linked by a cosine of 0.95 or more, and the groups that links form."""
+    return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
