@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikelens.llm import exact_duplicates, packing, pieces, quality, toxicity, vectors
+from spikelens.llm import exact_duplicates, packing, pieces, quality, surrogates, toxicity, vectors
 
 #: Environment variable naming the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -73,3 +73,13 @@ def score_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Vectors linked by a cosine of 0.95 or more, and the groups that links form."""
     return vectors.near_duplicate_vectors(_table(spark, tables_dir, "embeddings"))
+
+
+def replace_personal_data(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
+    """All documents with personal data and secrets replaced by surrogates.
+
+    ``key`` should be a secret of the owner's; by default it is drawn from the environment variable
+    ``SURROGATE_KEY``, or else is the same for everyone, which hides values from readers only.
+    """
+    docs = _table(spark, tables_dir, "documents")
+    return surrogates.replace_personal_data(docs, key or os.environ.get("SURROGATE_KEY", "surrogates"))
