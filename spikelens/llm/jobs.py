@@ -7,7 +7,17 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from spikelens.llm import exact_duplicates, packing, pieces, quality, surrogates, toxicity, vectors
+from spikelens.llm import (
+    exact_duplicates,
+    line_duplicates,
+    near_duplicates,
+    packing,
+    pieces,
+    quality,
+    surrogates,
+    toxicity,
+    vectors,
+)
 
 #: Environment variable naming the folder of tokenizer files.
 TOKENIZER_DIR = "TOKENIZER_DIR"
@@ -18,6 +28,14 @@ def tokenizer_file(name: str) -> str:
     return os.path.join(os.environ[TOKENIZER_DIR], name)
 
 
+def surrogate_key() -> str:
+    """The key that surrogates are drawn by: ``SURROGATE_KEY`` of the environment.
+
+    Without it all users share one key, which hides values from readers but not from guessing.
+    """
+    return os.environ.get("SURROGATE_KEY", "surrogates")
+
+
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
 
@@ -76,10 +94,15 @@ def find_near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def replace_personal_data(spark: SparkSession, tables_dir: str, key: str | None = None) -> DataFrame:
-    """All documents with personal data and secrets replaced by surrogates.
+    """All documents with personal data and secrets replaced by surrogates."""
+    return surrogates.replace_personal_data(_table(spark, tables_dir, "documents"), key or surrogate_key())
 
-    ``key`` should be a secret of the owner's; by default it is drawn from the environment variable
-    ``SURROGATE_KEY``, or else is the same for everyone, which hides values from readers only.
-    """
-    docs = _table(spark, tables_dir, "documents")
-    return surrogates.replace_personal_data(docs, key or os.environ.get("SURROGATE_KEY", "surrogates"))
+
+def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All documents without the lines that repeat an earlier line."""
+    return line_duplicates.remove_repeated_lines(_table(spark, tables_dir, "documents"))
+
+
+def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents that share most of their word shingles, and which of each stays."""
+    return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))

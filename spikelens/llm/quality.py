@@ -195,3 +195,16 @@ def score_documents(docs: DataFrame, model: Model, id_column: str = "doc_id", te
     return docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     ).mapInArrow(score, "doc_id long, score double")
+
+
+def keep_good(docs: DataFrame, model: Model, least: float, text_column: str = "text") -> DataFrame:
+    """The rows of ``docs`` whose text scores ``least`` or more, with all their columns."""
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = pa.RecordBatch.from_arrays([batch[text_column].fill_null("")], ["text"])
+            scores = [model.scores(part["text"]) for part in slices([texts])]
+            if scores:
+                yield batch.filter(pa.array(np.concatenate(scores) >= least))
+
+    return docs.mapInArrow(keep, docs.schema)
