@@ -155,7 +155,12 @@ def repeated_lines(
     # Where the likeliest line is not similar after all, every other candidate gets its turn.
     failed = judged.where("NOT similar").select("doc", "line", F.lit(True).alias("open"))
     if not failed.isEmpty():
-        again = index.join(failed, ["doc", "line"], "left").select(part, "doc", "line", "size", "bits", "place", "word", F.coalesce("open", F.lit(False)).alias("open"))
+        theirs = only_ids_in(index, failed, "doc").join(failed, ["doc", "line"]).select("word").distinct()
+        again = (
+            only_ids_in(index, materialise(theirs), "word")
+            .join(failed, ["doc", "line"], "left")
+            .select(part, *index.columns, F.coalesce("open", F.lit(False)).alias("open"))
+        )
         every = again.groupBy("part").applyInArrow(_candidates(least, True), found_columns)
         more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2").distinct()), counts, least)
         near = near.union(more.where("similar").select("doc", "line"))
