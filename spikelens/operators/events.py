@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from spikelens.functions import event_id, extract_field, parse_yyyymmdd
+from spikelens.functions import event_id, extract_field, is_decimal_text, parse_yyyymmdd
 
 KEYWORD = "KOR"
 TONE_FIELD = 18
@@ -101,7 +101,9 @@ def approx_distinct_events(
 
 def number_field(index: int) -> Column:
     """Tab field ``index`` read as a decimal number, null when absent or not a number."""
-    return extract_field("value", index).try_cast("double")
+    field = F.trim(extract_field("value", index))
+    # A cast alone would read texts such as 5d as numbers.
+    return F.when(is_decimal_text(field), field.try_cast("double"))
 
 
 def daily_event_scores(

@@ -30,9 +30,7 @@ def validate_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
     rejected = obs.validate_fetches(tables.series_fetches(spark, tables_dir))
     ws = Workspace.for_inputs(spark, tables_dir)
     write_quarantine(rejected, ws.path("quarantine", "fetches"), batch="full")
-    return spark.read.parquet(ws.path("quarantine", "fetches")).where(
-        F.col("batch") == "full"
-    ).drop("batch")
+    return spark.read.schema(rejected.schema).parquet(ws.path("quarantine", "fetches", "batch=full"))
 
 
 def current_observations(spark: SparkSession, tables_dir: str) -> DataFrame:

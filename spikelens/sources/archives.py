@@ -55,6 +55,7 @@ def _workers(lines_per_chunk: int = LINES_PER_CHUNK):
         every member inflates with a matching CRC.
         """
         import io
+        import lzma
         import zipfile
         import zlib
 
@@ -65,7 +66,8 @@ def _workers(lines_per_chunk: int = LINES_PER_CHUNK):
                 body = zf.read(info)  # raises on a CRC mismatch or bad deflate data
                 if info.filename == member:
                     data = body
-        except (zipfile.BadZipFile, zlib.error, EOFError, OSError, ValueError, NotImplementedError):
+        except (zipfile.BadZipFile, zlib.error, lzma.LZMAError, EOFError, OSError, ValueError, RuntimeError):
+            # Damage can set any flag: encrypted members and unknown methods are runtime errors.
             return "corrupt", None
         if data is None:
             return "no_member", None

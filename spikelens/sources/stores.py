@@ -8,7 +8,6 @@ leaves the previous copy in place and can simply be run again.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from spikelens import schemas
 from spikelens.workspace import materialise
@@ -72,4 +71,4 @@ def overwrite_partitions(df: DataFrame, path: str, partition_by: list[str]) -> N
 
 def write_quarantine(rejected: DataFrame, path: str, batch: str) -> None:
     """Store rejected rows of one batch under ``batch=<batch>``; rewriting a batch replaces it."""
-    overwrite_partitions(rejected.withColumn("batch", F.lit(batch)), path, ["batch"])
+    rejected.write.mode("overwrite").parquet(f"{path}/batch={batch}")

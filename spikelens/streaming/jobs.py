@@ -16,12 +16,10 @@ from spikelens.sources.observation_store import ObservationStore
 from spikelens.sources.stores import committed, is_directory, write_parquet, write_quarantine
 from spikelens.workspace import Workspace
 
-MAX_FILES_PER_BATCH = 1
-
 
 def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
     """Stream the Parquet files of a table folder, or a single Parquet file by name."""
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", MAX_FILES_PER_BATCH)
+    reader = spark.readStream.schema(schema)
     if is_directory(spark, path):
         return reader.parquet(path)
     folder, name = posixpath.split(path.rstrip("/"))
