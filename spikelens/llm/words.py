@@ -94,7 +94,7 @@ def count_hashes(texts: DataFrame, hashes: Callable[[list[str]], np.ndarray], bi
 def only_ids_in(rows: DataFrame, ids: DataFrame, column: str, bits: int = 22, how: str = "left_semi") -> DataFrame:
     """Rows whose ``column`` may be among ``ids``; few others pass. With ``left_anti``, all the rest.
 
-    The ids become a bitmap of ``2^bits`` bits, at most 64K rows, which is what gets broadcast. It
+    The ids become a bitmap of ``2^bits`` bits in rows of 64, which is what gets broadcast. It
     spares a join from shuffling texts that have no partner.
     """
     place = lambda c: F.pmod(F.xxhash64(c), F.lit(1 << bits))
