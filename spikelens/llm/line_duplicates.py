@@ -141,9 +141,6 @@ def repeated_lines(
         )
     )
     index = sets.select("first.*", "size", "bits", F.posexplode("words").alias("place", "word")).where("word != 0")
-    # A word that leads to one set only leads to no other line.
-    shared = materialise(index.groupBy("word").agg(F.count("*").alias("n")).where("n > 1").select("word"))
-    index = only_ids_in(index, shared, "word", bits=25)
     tasks = max(1, index.count() // INDEX_ROWS)
     part = F.pmod(F.xxhash64("word"), F.lit(tasks)).alias("part")
     found_columns = "doc long, line int, doc2 long, line2 int, gap int"
