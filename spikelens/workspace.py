@@ -116,5 +116,9 @@ def materialise(df):
     replaces the files it was computed from. Unlike a local checkpoint it
     survives the loss of executors.
     """
-    checkpoint_dir(df.sparkSession)
+    spark = df.sparkSession
+    checkpoint_dir(spark)
+    # Spark deletes the shuffle files and checkpoints of frames that are gone only after the driver
+    # has collected its garbage, which a driver with little to do rarely does by itself.
+    spark.sparkContext._jvm.System.gc()
     return df.checkpoint(eager=True)
