@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikelens.llm.batches import slices
-from spikelens.llm.words import count_hashes, only_ids_in, word_hashes
+from spikelens.llm.words import count_hashes, mix, only_ids_in, word_hashes
 from spikelens.workspace import materialise
 
 #: Least Jaccard similarity of the words of two lines, and fewest different words of a line.
@@ -23,29 +23,41 @@ LEAST, MIN_WORDS = 0.8, 5
 #: Bits of the hash by which words are counted.
 COUNT_BITS = 22
 
-#: Entries of the word index that one task works on at once, about 50 bytes each.
-INDEX_ROWS = 500_000
+#: Lines whose words are sorted at once, and the bits left for how often a word occurs and for its hash.
+SORTED_LINES, OFTEN_BITS, WORD_BITS = 1 << 14, 8, 42
 
 _LINE = pa.schema(
     [("doc", pa.int64()), ("line", pa.int32()), ("size", pa.int32()), ("content", pa.int64()),
-     ("bits", pa.int64()), ("words", pa.list_(pa.int64()))]
+     ("bits", pa.int64()), ("bits2", pa.int64()), ("words", pa.list_(pa.int64()))]
 )
-_LINE_COLUMNS = "doc long, line int, size int, content long, bits long, words array<long>"
+_LINE_COLUMNS = "doc long, line int, size int, content long, bits long, bits2 long, words array<long>"
+_FOUND_COLUMNS = "doc long, line int, doc2 long, line2 int, gap int"
 
 
-def _ordered(lines: list[str], counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different words of each line from rare to common, how many, and how often each occurs."""
-    words, per_line = word_hashes(lines)
+def _ordered(words: np.ndarray, per_line: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Different words of each line from rare to common, and how many each line has.
+
+    A word is its hash below a grade of how often it occurs, so that words sort by rarity.
+    """
     often = counts[words >> np.uint64(64 - COUNT_BITS)]
-    owner = np.repeat(np.arange(len(lines)), per_line)
-    order = np.lexsort((words, often, owner))
-    words, owner, often = words[order], owner[order], often[order]
-    new = np.append(True, (words[1:] != words[:-1]) | (owner[1:] != owner[:-1]))[: len(words)]
-    return words[new], np.bincount(owner[new], minlength=len(lines)), often[new]
+    # Eight grades for each doubling; words that occur once are grade 0.
+    grade = np.minimum(np.log2(np.maximum(often, 1)) * 8, (1 << OFTEN_BITS) - 1).astype(np.uint64)
+    keys = grade << np.uint64(WORD_BITS) | words >> np.uint64(64 - WORD_BITS)
+    line_ends = np.cumsum(per_line)
+    found, sizes = [], []
+    for start in range(0, len(per_line), SORTED_LINES):
+        here = per_line[start : start + SORTED_LINES]
+        first = line_ends[start] - per_line[start]
+        owner = np.repeat(np.arange(len(here), dtype=np.uint64), here) << np.uint64(OFTEN_BITS + WORD_BITS)
+        order = np.sort(owner | keys[first : first + len(owner)])
+        order = order[np.append(True, order[1:] != order[:-1])[: len(order)]]
+        sizes.append(np.bincount((order >> np.uint64(OFTEN_BITS + WORD_BITS)).astype(np.int64), minlength=len(here)))
+        found.append(order & np.uint64((1 << (OFTEN_BITS + WORD_BITS)) - 1))
+    return np.concatenate(found), np.concatenate(sizes)
 
 
 def _describe(counts: np.ndarray, least: float, min_words: int):
-    """Lines with a digest and a parity bitmap of their words, and the words to find them by."""
+    """Lines with a digest and a parity bitmap (128 bits) of their words, and the words to find them by."""
 
     def describe(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
@@ -53,24 +65,28 @@ def _describe(counts: np.ndarray, least: float, min_words: int):
             per_text = [len(x) for x in lines]
             docs = np.repeat(np.array(part["id"], np.int64), per_text)
             numbers = np.concatenate([np.arange(n) for n in per_text])
-            words, sizes, often = _ordered([line for x in lines for line in x], counts)
+            words, sizes = _ordered(*word_hashes([line for x in lines for line in x]), counts)
             long = sizes >= min_words
-            keep = np.repeat(long, sizes)
-            words, often, sizes = words[keep], often[keep], sizes[long]
+            words, sizes = words[np.repeat(long, sizes)], sizes[long]
             if not len(sizes):
                 continue
             starts = np.cumsum(sizes) - sizes
-            content = np.add.reduceat(words, starts).view(np.int64)
-            bits = np.bitwise_xor.reduceat(np.uint64(1) << (words & np.uint64(63)), starts).view(np.int64)
+            spread = mix(words)
+            content = np.add.reduceat(spread, starts).view(np.int64)
+            flag, second = np.uint64(1) << (spread & np.uint64(63)), (spread & np.uint64(64)) > 0
+            bits, bits2 = (
+                pa.array(np.bitwise_xor.reduceat(np.where(half, flag, np.uint64(0)), starts).view(np.int64))
+                for half in (~second, second)
+            )
             prefix = sizes - np.ceil(least * sizes - 1e-9).astype(np.int64) + 1
             place = np.arange(len(words)) - np.repeat(starts, sizes)
-            first = place < np.repeat(prefix, sizes)
             # A word that occurs once leads to no other line; zero keeps its place.
-            index = np.where(often > 1, words, np.uint64(0))[first].view(np.int64)
+            index = np.where(words >> np.uint64(WORD_BITS), words, np.uint64(0))
+            index = index[place < np.repeat(prefix, sizes)].view(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [
                     pa.array(docs[long]), pa.array(numbers[long].astype(np.int32)), pa.array(sizes.astype(np.int32)),
-                    pa.array(content), pa.array(bits),
+                    pa.array(content), bits, bits2,
                     pa.ListArray.from_arrays(np.append(0, np.cumsum(prefix)).astype(np.int32), pa.array(index)),
                 ],
                 schema=_LINE,
@@ -79,43 +95,63 @@ def _describe(counts: np.ndarray, least: float, min_words: int):
     return describe
 
 
-def _candidates(least: float, all_of_them: bool):
-    """For lines marked ``open``, earlier lines that pass all filters: the likeliest or every one."""
-
-    def candidates(table: pa.Table) -> pa.Table:
-        table = table.sort_by([("word", "ascending"), ("doc", "ascending"), ("line", "ascending")])
-        word, doc, line, size, place, bits, open_ = (
-            table[n].to_numpy() for n in ("word", "doc", "line", "size", "place", "bits", "open")
-        )
-        n = len(word)
-        best, distance, pairs = np.full(n, -1), np.full(n, 1 << 30), []
-        ends = np.searchsorted(word, word, side="right")
-        live, step = np.arange(n), 1
-        while True:
-            live = live[live + step < ends[live]]
-            if not len(live):
-                break
-            late = live + step
-            a, b = live[open_[late]], late[open_[late]]
-            total = size[a] + size[b]
-            shared = np.ceil(least / (1 + least) * total - 1e-9)
-            apart = np.bitwise_count((bits[a] ^ bits[b]).view(np.uint64)).astype(np.int64)
-            ok = (np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b]) - 1e-9) & (
-                np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]) >= shared
-            ) & (apart <= total - 2 * shared)
-            a, b, apart = a[ok], b[ok], apart[ok]
-            if all_of_them:
-                pairs.append(np.stack([a, b]))
-            else:
-                nearer = apart < distance[b]
-                best[b[nearer]], distance[b[nearer]] = a[nearer], apart[nearer]
-            step += 1
-        if not all_of_them:
-            found = np.flatnonzero(best >= 0)
-            pairs = [np.stack([best[found], found])]
-        a, b = np.concatenate(pairs, axis=1) if pairs else np.zeros((2, 0), np.int64)
-        gap = distance[b] if not all_of_them else np.zeros(len(b), np.int64)
-        return pa.table({"doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32)})
+def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """Batches sorted by ``word`` as tables that hold all rows of each of their words."""
+    waiting: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        word = batch["word"].to_numpy()
+        cut = int(np.searchsorted(word, word[-1]))
+        if cut or (waiting and waiting[-1]["word"][-1].as_py() != word[-1]):
+            yield pa.Table.from_batches([*waiting, batch.slice(0, cut)])
+            waiting = []
+        waiting.append(batch.slice(cut))
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
+
+def _candidates(least: float, every: bool):
+    """For each line earlier ones that pass all filters: the likeliest, or every one for lines marked ``open``."""
+
+    def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for table in _whole_words(batches):
+            columns = {n: table[n].to_numpy() for n in table.column_names}
+            order = np.lexsort((columns["line"], columns["doc"], columns["word"]))
+            columns = {n: c[order] for n, c in columns.items()}
+            word, doc, line = (columns[n] for n in ("word", "doc", "line"))
+            bits = np.stack([columns["bits"], columns["bits2"]]).view(np.uint64)
+            size, place = columns["extent"] >> 32, columns["extent"] & 0xFFFFFFFF
+            best, distance, pairs = np.full(len(word), -1), np.full(len(word), 1 << 30), []
+            ends = np.searchsorted(word, word, side="right")
+            live, step = np.arange(len(word)), 1
+            while True:
+                live = live[live + step < ends[live]]
+                if not len(live):
+                    break
+                a, b = live, live + step
+                if every:
+                    a, b = a[columns["open"][b]], b[columns["open"][b]]
+                total = size[a] + size[b]
+                shared = np.ceil(least / (1 + least) * total - 1e-9)
+                apart = np.bitwise_count(bits[:, a] ^ bits[:, b]).sum(0, dtype=np.int64)
+                ok = (np.minimum(size[a], size[b]) >= least * np.maximum(size[a], size[b]) - 1e-9) & (
+                    np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]) >= shared
+                ) & (apart <= total - 2 * shared)
+                a, b, apart = a[ok], b[ok], apart[ok]
+                if every:
+                    pairs.append(np.stack([a, b, apart]))
+                else:
+                    nearer = apart < distance[b]
+                    best[b[nearer]], distance[b[nearer]] = a[nearer], apart[nearer]
+                step += 1
+            if not every:
+                found = np.flatnonzero(best >= 0)
+                pairs = [np.stack([best[found], found, distance[found]])]
+            a, b, gap = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0), np.int64)
+            yield pa.RecordBatch.from_pydict(
+                {"doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32)}
+            )
 
     return candidates
 
@@ -134,55 +170,53 @@ def repeated_lines(
         F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text")
     )
     counts = count_hashes(texts.select("text"), lambda t: word_hashes(t)[0], COUNT_BITS)
-    lines = materialise(texts.mapInArrow(_describe(counts, least, min_words), _LINE_COLUMNS))
     sets = materialise(
-        lines.groupBy("content", "size").agg(
-            F.min(F.struct("doc", "line")).alias("first"), F.first("bits").alias("bits"), F.first("words").alias("words")
+        texts.mapInArrow(_describe(counts, least, min_words), _LINE_COLUMNS)
+        .groupBy("content", "size", "bits", "bits2")
+        .agg(
+            F.min(F.struct("doc", "line")).alias("first"),
+            F.collect_list(F.struct("doc", "line")).alias("all"),
+            F.first("words").alias("words"),
         )
     )
-    index = sets.select("first.*", "size", "bits", F.posexplode("words").alias("place", "word")).where("word != 0")
-    tasks = max(1, index.count() // INDEX_ROWS)
-    part = F.pmod(F.xxhash64("word"), F.lit(tasks)).alias("part")
-    found_columns = "doc long, line int, doc2 long, line2 int, gap int"
-    found = (
-        index.select(part, "*", F.lit(True).alias("open"))
-        .groupBy("part").applyInArrow(_candidates(least, False), found_columns)
+    copies = sets.where(F.size("all") > 1).select("first", F.explode("all").alias("copy")).where("copy != first").select("copy.*")
+    index = sets.select(
+        "first.*", "bits", "bits2", F.shiftleft(F.col("size").cast("long"), 32).alias("size"), F.posexplode("words").alias("place", "word")
+    ).where("word != 0").select("word", "doc", "line", "bits", "bits2", (F.col("size") + F.col("place")).alias("extent"))
+    found = materialise(
+        index.repartition("word").sortWithinPartitions("word")
+        .mapInArrow(_candidates(least, False), _FOUND_COLUMNS)
         .groupBy("doc", "line").agg(F.min(F.struct("gap", "doc2", "line2")).alias("best"))
         .select("doc", "line", "best.doc2", "best.line2")
     )
-    judged = _verified(texts, materialise(found), counts, least)
+    judged = _verified(texts, found, least)
     near = judged.where("similar").select("doc", "line")
     # Where the likeliest line is not similar after all, every other candidate gets its turn.
     failed = judged.where("NOT similar").select("doc", "line", F.lit(True).alias("open"))
     if not failed.isEmpty():
-        theirs = only_ids_in(index, failed, "doc").join(failed, ["doc", "line"]).select("word").distinct()
-        again = (
-            only_ids_in(index, materialise(theirs), "word")
-            .join(failed, ["doc", "line"], "left")
-            .select(part, *index.columns, F.coalesce("open", F.lit(False)).alias("open"))
+        theirs = materialise(only_ids_in(index, failed, "doc").join(failed, ["doc", "line"]).select("word").distinct())
+        again = only_ids_in(index, theirs, "word").join(failed, ["doc", "line"], "left").select(
+            *index.columns, F.coalesce("open", F.lit(False)).alias("open")
         )
-        every = again.groupBy("part").applyInArrow(_candidates(least, True), found_columns)
-        more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2").distinct()), counts, least)
+        every = again.repartition("word").sortWithinPartitions("word").mapInArrow(_candidates(least, True), _FOUND_COLUMNS)
+        more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2").distinct()), least)
         near = near.union(more.where("similar").select("doc", "line"))
-    copies = lines.select("doc", "line", "content", "size").join(sets.select("content", "size", "first"), ["content", "size"])
-    later = copies.where("struct(doc, line) != first").select("doc", "line")
-    return later.union(near).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
+    return copies.union(near).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
 
-def _verified(texts: DataFrame, pairs: DataFrame, counts: np.ndarray, least: float) -> DataFrame:
+def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     """``pairs`` with whether the Jaccard similarity of their words reaches ``least``."""
-    needed = pairs.select("doc", "line").union(pairs.select("doc2", "line2")).distinct()
-    wanted = needed.groupBy(F.col("doc").alias("id")).agg(F.collect_list("line").alias("lines"))
-    lines = only_ids_in(texts, wanted.select("id"), "id").dropDuplicates(["id"]).join(wanted, "id").select(
-        "id", F.explode("lines").alias("line"), "text"
-    ).select(F.col("id").alias("doc"), "line", F.array_distinct(F.split(F.trim(F.get(F.split("text", "\n"), "line")), r"[\x00-\x20]+")).alias("words"))
-    lines = materialise(lines)
-    other = lines.select(F.col("doc").alias("doc2"), F.col("line").alias("line2"), F.col("words").alias("words2"))
-    shared = F.size(F.array_intersect("words", "words2"))
+    spot = F.xxhash64("doc", "line").alias("spot")
+    needed = pairs.select(spot).union(pairs.select("doc2", "line2").toDF("doc", "line").select(spot))
+    lines = texts.select(F.col("id").alias("doc"), F.posexplode(F.split("text", "\n", -1)).alias("line", "words"))
+    lines = only_ids_in(lines.select("*", spot), needed, "spot", bits=24).drop("spot").dropDuplicates(["doc", "line"])
+    words = lambda c: F.array_remove(F.array_distinct(F.split(c, r"[\x00-\x20]+")), "")
     return materialise(
-        pairs.join(lines, ["doc", "line"]).join(other, ["doc2", "line2"]).select(
-            "doc", "line", (shared >= (F.size("words") + F.size("words2") - shared) * least - 1e-9).alias("similar")
-        )
+        pairs.join(lines, ["doc", "line"])
+        .join(lines.toDF("doc2", "line2", "words2"), ["doc2", "line2"])
+        .select("doc", "line", words("words").alias("a"), words("words2").alias("b"))
+        .select("doc", "line", F.size("a").alias("m"), F.size("b").alias("n"), F.size(F.array_intersect("a", "b")).alias("both"))
+        .select("doc", "line", (F.col("both") >= (F.col("m") + F.col("n") - F.col("both")) * least - 1e-9).alias("similar"))
     )
 
 
@@ -193,7 +227,8 @@ def remove_repeated_lines(docs: DataFrame, id_column: str = "doc_id", text_colum
     lines becomes empty. An empty table gives an empty result.
     """
     repeated = materialise(repeated_lines(docs, id_column=id_column, text_column=text_column, **options))
-    rows = docs.select(F.struct("*").alias("row"), F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
+    others = [F.col(c) for c in docs.columns if c != text_column]
+    rows = docs.select(F.struct(*others).alias("row"), F.col(id_column).alias("doc"), F.col(text_column).alias("text"))
     changed = only_ids_in(rows, repeated.select("doc"), "doc").join(repeated, "doc", "left")
     same = only_ids_in(rows, repeated.select("doc"), "doc", how="left_anti")
     left = F.filter(F.split("text", "\n", -1), lambda _, i: ~F.array_contains("lines", i))
