@@ -31,7 +31,7 @@ _LINE = pa.schema(
      ("bits", pa.int64()), ("bits2", pa.int64()), ("words", pa.list_(pa.int64()))]
 )
 _LINE_COLUMNS = "doc long, line int, size int, content long, bits long, bits2 long, words array<long>"
-_FOUND_COLUMNS = "doc long, line int, doc2 long, line2 int, gap int"
+_FOUND_COLUMNS = "doc long, line int, doc2 long, line2 int, gap int, more boolean"
 
 
 def _ordered(words: np.ndarray, per_line: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -112,7 +112,10 @@ def _whole_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
 
 
 def _candidates(least: float, every: bool):
-    """For each line earlier ones that pass all filters: the likeliest, or every one for lines marked ``open``."""
+    """For each line earlier ones that pass all filters: the likeliest, or every one for lines marked ``open``.
+
+    ``more`` tells whether more than one passed for the same word.
+    """
 
     def candidates(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in _whole_words(batches):
@@ -123,6 +126,7 @@ def _candidates(least: float, every: bool):
             bits = np.stack([columns["bits"], columns["bits2"]]).view(np.uint64)
             size, place = columns["extent"] >> 32, columns["extent"] & 0xFFFFFFFF
             best, distance, pairs = np.full(len(word), -1), np.full(len(word), 1 << 30), []
+            passed = np.zeros(len(word), np.int64)
             ends = np.searchsorted(word, word, side="right")
             live, step = np.arange(len(word)), 1
             while True:
@@ -139,6 +143,7 @@ def _candidates(least: float, every: bool):
                     np.minimum(place[a], place[b]) + np.minimum(size[a] - place[a], size[b] - place[b]) >= shared
                 ) & (apart <= total - 2 * shared)
                 a, b, apart = a[ok], b[ok], apart[ok]
+                passed[b] += 1
                 if every:
                     pairs.append(np.stack([a, b, apart]))
                 else:
@@ -150,7 +155,7 @@ def _candidates(least: float, every: bool):
                 pairs = [np.stack([best[found], found, distance[found]])]
             a, b, gap = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0), np.int64)
             yield pa.RecordBatch.from_pydict(
-                {"doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32)}
+                {"doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32), "more": passed[b] > 1}
             )
 
     return candidates
@@ -178,28 +183,32 @@ def repeated_lines(
             F.collect_list(F.struct("doc", "line")).alias("all"),
             F.first("words").alias("words"),
         )
+        .select("first", "size", "bits", "bits2", "words", F.when(F.size("all") > 1, F.col("all")).alias("all"))
     )
-    copies = sets.where(F.size("all") > 1).select("first", F.explode("all").alias("copy")).where("copy != first").select("copy.*")
+    copies = sets.where("all IS NOT NULL").select("first", F.explode("all").alias("copy")).where("copy != first").select("copy.*")
     index = sets.select(
         "first.*", "bits", "bits2", F.shiftleft(F.col("size").cast("long"), 32).alias("size"), F.posexplode("words").alias("place", "word")
     ).where("word != 0").select("word", "doc", "line", "bits", "bits2", (F.col("size") + F.col("place")).alias("extent"))
     found = materialise(
         index.repartition("word").sortWithinPartitions("word")
         .mapInArrow(_candidates(least, False), _FOUND_COLUMNS)
-        .groupBy("doc", "line").agg(F.min(F.struct("gap", "doc2", "line2")).alias("best"))
-        .select("doc", "line", "best.doc2", "best.line2")
+        .groupBy("doc", "line").agg(
+            F.min(F.struct("gap", "doc2", "line2")).alias("best"),
+            (F.max("more") | (F.min(F.struct("doc2", "line2")) != F.max(F.struct("doc2", "line2")))).alias("more"),
+        )
+        .select("doc", "line", "best.doc2", "best.line2", "more")
     )
     judged = _verified(texts, found, least)
     near = judged.where("similar").select("doc", "line")
-    # Where the likeliest line is not similar after all, every other candidate gets its turn.
-    failed = judged.where("NOT similar").select("doc", "line", F.lit(True).alias("open"))
+    # Where the likeliest line is not similar after all, any other candidates get their turn.
+    failed = judged.where("NOT similar AND more").select("doc", "line", F.lit(True).alias("open"))
     if not failed.isEmpty():
         theirs = materialise(only_ids_in(index, failed, "doc").join(failed, ["doc", "line"]).select("word").distinct())
         again = only_ids_in(index, theirs, "word").join(failed, ["doc", "line"], "left").select(
             *index.columns, F.coalesce("open", F.lit(False)).alias("open")
         )
         every = again.repartition("word").sortWithinPartitions("word").mapInArrow(_candidates(least, True), _FOUND_COLUMNS)
-        more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2").distinct()), least)
+        more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2", "more").dropDuplicates(["doc", "line", "doc2", "line2"])), least)
         near = near.union(more.where("similar").select("doc", "line"))
     return copies.union(near).groupBy("doc").agg(F.array_sort(F.collect_set("line")).alias("lines"))
 
@@ -214,9 +223,9 @@ def _verified(texts: DataFrame, pairs: DataFrame, least: float) -> DataFrame:
     return materialise(
         pairs.join(lines, ["doc", "line"])
         .join(lines.toDF("doc2", "line2", "words2"), ["doc2", "line2"])
-        .select("doc", "line", words("words").alias("a"), words("words2").alias("b"))
-        .select("doc", "line", F.size("a").alias("m"), F.size("b").alias("n"), F.size(F.array_intersect("a", "b")).alias("both"))
-        .select("doc", "line", (F.col("both") >= (F.col("m") + F.col("n") - F.col("both")) * least - 1e-9).alias("similar"))
+        .select("doc", "line", "more", words("words").alias("a"), words("words2").alias("b"))
+        .select("doc", "line", "more", F.size("a").alias("m"), F.size("b").alias("n"), F.size(F.array_intersect("a", "b")).alias("both"))
+        .select("doc", "line", "more", (F.col("both") >= (F.col("m") + F.col("n") - F.col("both")) * least - 1e-9).alias("similar"))
     )
 
 
