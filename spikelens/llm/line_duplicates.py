@@ -6,6 +6,7 @@ they share one of their first few words, at places and with sizes that leave roo
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -203,8 +204,15 @@ def repeated_lines(
     # Where the likeliest line is not similar after all, any other candidates get their turn.
     failed = judged.where("NOT similar AND more").select("doc", "line", F.lit(True).alias("open"))
     if not failed.isEmpty():
-        theirs = materialise(only_ids_in(index, failed, "doc").join(failed, ["doc", "line"]).select("word").distinct())
-        again = only_ids_in(index, theirs, "word").join(failed, ["doc", "line"], "left").select(
+        # Only lines of about their size can be similar: those in the same grade of sizes or the next.
+        grade = F.floor(F.log(F.shiftright("extent", 32)) / (math.log(1 / least) + 0.01))
+        key = lambda g: F.xxhash64("word", g).alias("key")
+        spot = F.xxhash64("doc", "line").alias("spot")
+        own = only_ids_in(index.select("*", spot), failed.select(spot), "spot", bits=24).join(failed, ["doc", "line"])
+        theirs = materialise(
+            own.select("word", F.explode(F.sequence(grade - 1, grade + 1)).alias("grade")).select(key("grade")).distinct()
+        )
+        again = only_ids_in(index.select("*", key(grade)), theirs, "key", bits=24).join(failed, ["doc", "line"], "left").select(
             *index.columns, F.coalesce("open", F.lit(False)).alias("open")
         )
         every = again.repartition("word").sortWithinPartitions("word").mapInArrow(_candidates(least, True), _FOUND_COLUMNS)
