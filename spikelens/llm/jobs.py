@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import os
+import zlib
 
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,8 +48,15 @@ def find_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def pack_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
-    """All documents cut and packed into training windows of 1024 tokens."""
-    return packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file(BYTE_BPE))
+    """All documents cut and packed into training windows of 1024 tokens, with a checksum of each piece's ids."""
+    packed = packing.pack_documents(_table(spark, tables_dir, "documents"), tokenizer or tokenizer_file(BYTE_BPE))
+
+    @F.arrow_udf("long")
+    def checksum(ids: pa.Array) -> pa.Array:
+        data, ends = memoryview(ids.values.to_numpy().astype("<u4")).cast("B"), (ids.offsets.to_numpy() * 4).tolist()
+        return pa.array([zlib.crc32(data[a:b]) for a, b in zip(ends, ends[1:])], pa.int64())
+
+    return packed.select(*(checksum(c).alias("ids_crc32") if c == "ids" else c for c in packed.columns))
 
 
 def encode_pieces(spark: SparkSession, tables_dir: str, model: str | None = None) -> DataFrame:

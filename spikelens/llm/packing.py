@@ -7,7 +7,6 @@ whatever the number of documents.
 
 from __future__ import annotations
 
-import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from spikelens.llm import wordwise
-from spikelens.llm.batches import batch_of, slices
+from spikelens.llm.batches import slices
 from spikelens.workspace import materialise
 
 #: Tokens in a full window.
@@ -26,14 +25,8 @@ CAPACITY = 1024
 #: Appended to each document.
 END_ID = 0
 
-_PIECE = pa.schema(
-    [(name, pa.int64()) for name in ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "task", "position")]
-)
-_PIECE_COLUMNS = "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, task long, position long"
-_PLACED = pa.schema([*list(_PIECE)[:5], ("sequence_id", pa.int64()), ("offset", pa.int64())])
-_PLACED_COLUMNS = (
-    "doc_id long, start long, length long, ids_crc32 long, doc_tokens long, sequence_id long, offset long"
-)
+_PIECE_COLUMNS = "doc_id long, start long, length long, ids array<int>, doc_tokens long, task long, position long"
+_PLACE_COLUMNS = "sequence_id long, offset long"
 
 
 def fill_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -103,16 +96,21 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int):
         _, cache = wordwise.byte_bpe(tokenizer_path)
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for part in slices(batches):
-            rows = []
-            for doc_id, ids in zip(part["doc_id"], cache.encode(part["text"])):
-                ids += end
-                tokens = len(ids) // 4
+            rows, texts = [], cache.encode(part["text"])
+            for doc_id, ids in zip(part["doc_id"], texts):
+                tokens = len(ids) // 4 + 1
                 for start in range(0, tokens, capacity):
                     length = min(capacity, tokens - start)
-                    crc = zlib.crc32(ids[start * 4 : (start + length) * 4])
-                    rows.append((doc_id, start, length, crc, tokens, task, seen[length]))
+                    rows.append((doc_id, start, length, tokens, task, seen[length]))
                     seen[length] += 1
-            yield batch_of(rows, _PIECE)
+            doc_id, start, length, tokens, tasks, position = (pa.array(c, pa.int64()) for c in zip(*rows))
+            # The pieces lie one behind the other in the ids of all texts.
+            ids = pa.array(np.frombuffer(b"".join(ids + end for ids in texts), "<i4"))
+            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)
+            yield pa.RecordBatch.from_arrays(
+                [doc_id, start, length, ids, tokens, tasks, position],
+                names=["doc_id", "start", "length", "ids", "doc_tokens", "task", "position"],
+            )
 
     return cut
 
@@ -125,10 +123,11 @@ def pack_documents(
     capacity: int = CAPACITY,
     end_id: int = END_ID,
 ) -> DataFrame:
-    """One row per piece of a document, with the window it lies in and where.
+    """One row per piece of a document, with its token ids, the window it lies in and where.
 
-    Returns ``doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset``: ``length``
-    tokens from token ``start`` of the document lie from ``offset`` on in window ``sequence_id``.
+    Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``: the ``length`` tokens
+    ``ids`` from token ``start`` of the document lie from ``offset`` on in window ``sequence_id``.
+    The ``ids`` of a window, ordered by ``offset``, are its training sequence.
     Every document is its tokens and then ``end_id``, so a null or empty text is one piece of
     length 1. Rows repeated with the same id are packed each. Other columns are ignored, and an
     empty table gives an empty result.
@@ -146,16 +145,14 @@ def pack_documents(
     counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
     places = _Places(fill_windows(counts, capacity))
 
-    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            length, position, earlier = (
-                batch.column(name).to_numpy() for name in ("length", "position", "before")
-            )
-            found = places.of(length, position + earlier)
-            yield pa.RecordBatch.from_arrays([*batch.columns[:5], *map(pa.array, found)], schema=_PLACED)
+    @F.arrow_udf(_PLACE_COLUMNS)
+    def place(length: pa.Array, number: pa.Array) -> pa.Array:
+        found = places.of(length.to_numpy(), number.to_numpy())
+        return pa.StructArray.from_arrays([pa.array(x) for x in found], names=["sequence_id", "offset"])
 
+    # One row for each task and length, so the pieces with their ids need not be shuffled.
     return (
-        pieces.join(before, ["task", "length"])
-        .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "position", "before")
-        .mapInArrow(place, _PLACED_COLUMNS)
+        pieces.join(F.broadcast(before), ["task", "length"])
+        .withColumn("place", place("length", F.col("position") + F.col("before")))
+        .select("doc_id", "start", "length", "ids", "doc_tokens", "place.*")
     )
