@@ -19,7 +19,7 @@ from spikelens.llm.words import count_hashes, mix, only_ids_in, word_hashes
 from spikelens.workspace import materialise
 
 #: Least Jaccard similarity of the words of two lines, and fewest different words of a line.
-LEAST, MIN_WORDS = 0.8, 5
+LEAST, MIN_WORDS = 0.8, 1
 
 #: Bits of the hash by which words are counted.
 COUNT_BITS = 22
@@ -169,7 +169,8 @@ def repeated_lines(
 
     A line is repeated if an earlier one, by document id and then by place, has different words
     whose Jaccard similarity with its own is at least ``least``. Lines with fewer than
-    ``min_words`` different words are never repeated. Null texts count as empty, and documents
+    ``min_words`` different words are never repeated; by default those are the blank ones. Words end
+    at white space only, so a line written without spaces is one word. Null texts count as empty, and documents
     with a null id have no repeated lines. Rows with the same id count as one document.
     """
     texts = docs.where(F.col(id_column).isNotNull() & F.col(text_column).isNotNull()).select(
