@@ -25,6 +25,10 @@ from spikelens.workspace import materialise
 #: Words in a shingle, and the least similarity of near duplicates.
 SHINGLE, LEAST = 5, 0.8
 
+#: How much more the rarest shingle weighs than the commonest at most. With more, a few changed words
+#: would outweigh all that the copies of a large group share.
+RARE_EXTRA = 0.1
+
 #: Draws in a band, and bands: a pair at similarity 0.8 is missed with a chance of 0.0008.
 DRAWS, BANDS = 3, 10
 
@@ -45,8 +49,9 @@ def _draw_tables() -> tuple[np.ndarray, ...]:
 
 
 def rarity(counts: np.ndarray, documents: int) -> np.ndarray:
-    """Weight of a shingle by the first bits of its hash."""
-    return np.log1p(documents / np.maximum(counts, 1)).astype(np.float32)
+    """Weight of a shingle by the first bits of its hash, from 1 to ``1 + RARE_EXTRA``."""
+    rare = np.log1p(documents / np.maximum(counts, 1)) / np.log1p(max(documents, 1))
+    return (1 + RARE_EXTRA * rare).astype(np.float32)
 
 
 def sorted_shingles(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
