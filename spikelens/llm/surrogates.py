@@ -6,6 +6,8 @@ the key can tell which value a surrogate stands for.
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -66,14 +68,23 @@ def _head(value: Column) -> Column:
     return F.regexp_extract(value, f"^(?:{SECRET_LABEL}|{PERSON_HEAD})", 0)
 
 
-def _other_name(head: Column, key: str) -> Column:
-    """A given name of the same gender and script, or the head itself if it is no name."""
-    name, drawn = F.rtrim(head), F.conv(F.substring(F.sha2(F.concat(F.lit(key), head), 256), 1, 6), 16, 10).cast("long")
-    other = None
+def other_names(key: str) -> dict[str, str]:
+    """For each given name another one of the same list: the next in an order drawn by the key.
+
+    So no two names share one, and none stays as it is.
+    """
+    others = {}
     for listed in map(str.split, GIVEN_NAMES.values()):
-        one = F.concat(F.get(F.array(*map(F.lit, listed)), (drawn % len(listed)).cast("int")), F.lit(" "))
-        other = F.when(name.isin(listed), one) if other is None else other.when(name.isin(listed), one)
-    return other.otherwise(head)
+        drawn = sorted(listed, key=lambda name: hashlib.sha256(f"{key}\0{name}".encode()).digest())
+        others.update(zip(drawn, drawn[1:] + drawn[:1]))
+    return others
+
+
+def _renamed(head: Column, key: str) -> Column:
+    """The head with every given name in it replaced by another."""
+    others = F.str_to_map(F.lit(",".join(map(":".join, other_names(key).items()))), F.lit(","), F.lit(":"))
+    words = F.split(head, r"(?<=\P{L})|(?=\P{L})")
+    return F.array_join(F.transform(words, lambda word: F.coalesce(F.try_element_at(others, word), word)), "")
 
 
 def _luhn(digits: Column) -> Column:
@@ -172,7 +183,7 @@ def replace_personal_data(docs: DataFrame, key: str, text_column: str = "text")
         "hit", "place", _kind(F.col("match")).alias("kind"), _head(F.col("match")).alias("head"), "match"
     ).withColumn("value", F.substr("match", F.length("head") + 1))
     drawn = surrogates(places.select("kind", "value").distinct(), key)
-    whole = F.concat(_other_name(F.col("head"), key), "surrogate").alias("surrogate")
+    whole = F.concat(_renamed(F.col("head"), key), "surrogate").alias("surrogate")
     news = (
         places.join(drawn, ["kind", "value"])
         .groupBy("hit")
