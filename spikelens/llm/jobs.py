@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from spikelens.llm import (
     exact_duplicates,
+    likelihood,
     line_duplicates,
     near_duplicates,
     packing,
@@ -115,3 +116,10 @@ def remove_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 def find_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share most of their word shingles, and which of each stays."""
     return near_duplicates.near_duplicates(_table(spark, tables_dir, "documents"))
+
+
+def score_likelihood(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How likely every document's text is, learned from six sevenths of the documents."""
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    scored = likelihood.text_likelihood(_table(spark, tables_dir, "documents"), ~held_out)
+    return scored.withColumn("learn", ~F.col("learn")).withColumnRenamed("learn", "held_out")

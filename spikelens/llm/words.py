@@ -29,12 +29,18 @@ def word_hashes(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     inside = codes > 32
     edges = np.flatnonzero(np.diff(inside, prepend=False, append=False))
     starts, ends = edges[::2], edges[1::2]
-    # A word's hash is a polynomial of its bytes, taken from running sums over all of them.
+    hashes = span_hashes(codes, starts, ends)
+    text_ends = np.cumsum([len(d) + 1 for d in data])
+    return hashes, np.diff(np.searchsorted(starts, text_ends), prepend=0)
+
+
+def span_hashes(codes: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> np.ndarray:
+    """Hashes of the stretches of ``codes`` (bytes) between ``starts`` and ``ends``."""
+    # A stretch's hash is a polynomial of its bytes, taken from running sums over all of them.
     powers = np.cumprod(np.full(len(codes) + 1, _FACTOR))
     sums = np.append(np.uint64(0), np.cumsum(_BYTES[codes] * powers[:-1]))
     hashes = (sums[ends] - sums[starts]) * powers[len(codes) - starts]
-    text_ends = np.cumsum([len(d) + 1 for d in data])
-    return mix(hashes * _inverse(len(codes))), np.diff(np.searchsorted(starts, text_ends), prepend=0)
+    return mix(hashes * _inverse(len(codes)))
 
 
 def _inverse(n: int) -> np.uint64:
