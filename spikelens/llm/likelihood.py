@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from spikelens.llm.batches import slices
 from spikelens.llm.words import span_hashes
-from spikelens.workspace import checkpoint_dir, materialise
+from spikelens.workspace import checkpoint_dir
 
 #: Bytes of context that a byte is told from. A byte and its context fit a 64-bit number up to 6.
 DEPTH = 5
@@ -21,8 +21,14 @@ DEPTH = 5
 #: Context bytes that tell apart the parts of the tree that tasks work on by themselves.
 _TOP = 2
 
-#: Characters of text that are looked up together, and contexts of a part of the tree, on average.
-BLOCK_CHARS, PART_SIZE = 16_000_000, 500_000
+#: Bytes with context in a part of the tree, on average.
+PART_SIZE = 250_000
+
+#: The most frequent bytes with context, and words, that every task gets. Texts with others join them.
+COMMON_BYTES, COMMON_WORDS = 1 << 21, 1 << 18
+
+#: Distinct numbers that a task counts before it passes them on.
+_HELD = 4_000_000
 
 #: What stands for the end of a text among the hashes of its words.
 _END = -1
@@ -31,9 +37,9 @@ _END = -1
 def _spelt(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """All bytes with their contexts and all words of ``texts`` as numbers, each with how many a text has.
 
-    Texts are taken in lower case (A to Z), with one blank between words and an end mark. In the number
-    of a byte the context stands before it, last byte first, so numbers in order are a tree in order.
-    Words are negative, and the end of a text is not among them.
+    Texts are taken in lower case (A to Z), with one blank between words and an end mark, which counts
+    as a word too. In the number of a byte the context stands before it, last byte first, so numbers in
+    order are a tree in order. Words are negative.
     """
     data = [b"\n" * DEPTH + b" ".join(t.encode().lower().split()) + b"\n" for t in texts]
     codes = np.frombuffer(b"".join(data), np.uint8)
@@ -49,30 +55,37 @@ def _spelt(texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.nda
     edges = np.flatnonzero(np.diff((codes != 32) & (codes != 10), prepend=False, append=False))
     starts = edges[::2]
     words = span_hashes(codes, starts, edges[1::2]).view(np.int64) | np.int64(-(2**63))
-    return grams[own], sizes - DEPTH, words, np.diff(np.searchsorted(starts, ends), prepend=0)
+    last = np.searchsorted(starts, ends)
+    return grams[own], sizes - DEPTH, np.insert(words, last, _END), np.diff(last, prepend=0) + 1
 
 
 def _added(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Distinct keys in order, with their counts added up."""
     order = np.argsort(keys, kind="stable")
     keys, counts = keys[order], counts[order]
-    first = np.flatnonzero(np.diff(keys, prepend=keys[:1] - 1)) if len(keys) else order
-    return keys[first], np.add.reduceat(counts, first) if len(keys) else counts
+    first = np.flatnonzero(np.append(True, keys[1:] != keys[:-1]))
+    return keys[first], np.add.reduceat(counts, first)
 
 
-def _asked(block: pa.Table) -> pa.Table:
-    """All distinct numbers in a block of texts, and how often those that teach the model have them."""
-    found = []
-    for part in slices(block.to_batches()):
+def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """All distinct numbers of the texts, and how often the texts that teach the model have them."""
+    found, held = [], 0
+    for part in slices(batches):
         for learn in (True, False):
             texts = [t for t, taught in zip(part["text"], part["learn"]) if taught == learn]
             if texts:
                 grams, _, words, _ = _spelt(texts)
                 for keys, counts in (np.unique(k, return_counts=True) for k in (grams, words)):
                     found.append((keys, counts * learn))
-                found.append((np.array([_END]), np.array([len(texts) * learn])))
-    keys, counts = _added(*(np.concatenate(c) for c in zip(*found)))
-    return pa.table({"block": np.full(len(keys), block["block"][0].as_py()), "key": keys, "n": counts})
+                    held += len(keys)
+        if held > _HELD:
+            found = [_added(*map(np.concatenate, zip(*found)))]
+            held = len(found[0][0])
+            if held > _HELD / 2:
+                yield pa.RecordBatch.from_arrays(list(map(pa.array, found[0])), ["key", "n"])
+                found, held = [], 0
+    if found:
+        yield pa.RecordBatch.from_arrays(list(map(pa.array, _added(*map(np.concatenate, zip(*found))))), ["key", "n"])
 
 
 class _Tree:
@@ -170,40 +183,69 @@ def _priced(part: pa.Table, top: pa.Table) -> pa.Table:
     top = top.sort_by("node")
     mix = tree.mixed(np.array([top[c].to_numpy() for c in ("so_far", "left", "shorter")]))
     one = _chance(mix, tree.levels[0][1])[which]
-    return pa.table({"key": part["key"], "value": np.log10(np.where(bits, one, 1 - one)).sum(axis=0)})
-
-
-def _looked_up(block: pa.Table, found: pa.Table, totals: tuple[int, int]) -> pa.Table:
-    """Scores of the texts of one block, from the counts and probabilities found for its words and bytes."""
-    found = found.sort_by("key")
-    keys, values = found["key"].to_numpy(), found["value"].to_numpy()
-    total, distinct = totals
-    end = values[np.searchsorted(keys, _END)]
-    rows = []
-    for part in slices(block.to_batches()):
-        grams, sizes, words, counts = _spelt(part["text"])
-        uses = values[np.searchsorted(keys, words)]
-        each = np.arange(len(counts))
-        of_bytes, of_words = np.repeat(each, sizes), np.repeat(each, counts)
-        plain = np.log10(np.append(uses, end) + 1) - np.log10(total + distinct + 1)
-        score = np.bincount(of_bytes, values[np.searchsorted(keys, grams)], len(each))
-        rows.append(
-            pa.table(
-                {
-                    "doc_id": pa.array(part["doc_id"], block.schema.field("doc_id").type),
-                    "learn": part["learn"],
-                    "n_bytes": sizes,
-                    "n_tokens": counts + 1,
-                    "n_known": np.bincount(of_words, uses > 0, len(each)).astype(np.int64) + int(end > 0),
-                    "base_score": np.bincount(of_words, plain[:-1], len(each)) + plain[-1],
-                    "score": score,
-                }
-            )
-        )
-    return pa.concat_tables(rows)
-
-
-def text_likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+    return pa.table({"key": part["key"], "n": part["n"], "value": np.log10(np.where(bits, one, 1 - one)).sum(axis=0)})
+
+
+def _most_common(values: DataFrame, most: int) -> DataFrame:
+    """The most frequent rows, at most ``most``: all those whose ``n`` reaches a level that so few reach."""
+    level = F.floor(8 * F.log2(F.col("n") + 1))
+    sizes = sorted(values.groupBy(level.alias("level")).count().collect(), reverse=True)  # at most 512 levels
+    total, least = 0, None
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return values.where(level >= F.lit(least))
+
+
+_SCORED = "learn boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double, rest array<long>"
+
+
+def _scorer(common: pa.Table):
+    """Sums for every text what the common numbers give, and lists its other numbers."""
+    common = common.sort_by("key")
+    keys, values, known = common["key"].to_numpy(), common["value"].to_numpy(), common["n"].to_numpy() > 0
+
+    def looked_up(numbers: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """By text: the sum of values, how many are known; then all numbers not found, and their texts."""
+        distinct, which = np.unique(numbers, return_inverse=True)
+        at = np.minimum(np.searchsorted(keys, distinct), max(len(keys) - 1, 0))
+        found = keys[at] == distinct if len(keys) else np.zeros(len(distinct), bool)
+        value, learned = np.zeros(len(distinct)), np.zeros(len(distinct))
+        value[found], learned[found] = values[at[found]], known[at[found]]
+        of = np.repeat(np.arange(len(counts)), counts)
+        left = ~found[which]
+        sums = [np.bincount(of, each[which], len(counts)) for each in (value, learned)]
+        return *sums, numbers[left], of[left]
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            id_type = batch.schema.field("doc_id").type
+            for part in slices([batch]):
+                grams, sizes, words, counts = _spelt(part["text"])
+                of_bytes, _, rare, of_rare = looked_up(grams, sizes)
+                of_words, n_known, new, of_new = looked_up(words, counts)
+                of = np.concatenate([of_rare, of_new])
+                order = np.argsort(of, kind="stable")
+                ends = np.searchsorted(of[order], np.arange(len(counts) + 1)).astype(np.int32)
+                rest = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate([rare, new])[order]))
+                plain = [pa.array(part["doc_id"], id_type), pa.array(part["row"], pa.int64()), pa.array(part["learn"])]
+                sums = map(pa.array, (sizes, counts, n_known.astype(np.int64), of_words, of_bytes))
+                names = ["doc_id", "row", "learn", "n_bytes", "n_tokens", "n_known", "base_score", "score", "rest"]
+                yield pa.RecordBatch.from_arrays([*plain, *sums, rest], names)
+
+    return score
+
+
+def text_likelihood(
+    docs: DataFrame,
+    learn: Column,
+    id_column: str = "doc_id",
+    text_column: str = "text",
+    common_bytes: int = COMMON_BYTES,
+    common_words: int = COMMON_WORDS,
+) -> DataFrame:
     """One row per text: its ``score``, a ``base_score`` to compare it with, and what they count.
 
     Texts are read in lower case (A to Z), with one blank between words and an end mark. ``score`` is
@@ -215,9 +257,9 @@ def text_likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", t
     ``base_score`` is that of the words alone: of ``n_tokens`` words and the end, ``n_known`` were learned
     from, and each counts by its frequency plus one among all ``train_tokens``.
 
-    Texts are dealt into blocks. Each block asks once for every distinct word and byte with context that
-    it has, and gets their counts and probabilities by a join, so neither the tables of the model, which
-    grow with the texts, nor a whole block's texts need fit more than a share of one task's memory.
+    The tables of counts and probabilities grow with the texts and stay distributed. Only the most
+    frequent entries, a fixed number, go to every task, which looks most of each text up there; the rest
+    is joined. So texts are never shuffled, and the result doesn't depend on what is common.
 
     Null texts count as empty, and ``learn`` null as false. Rows with null or repeated ids give a row each.
     Other columns are ignored. An empty table gives an empty result.
@@ -227,42 +269,53 @@ def text_likelihood(docs: DataFrame, learn: Column, id_column: str = "doc_id", t
         F.coalesce(text_column, F.lit("")).alias("text"),
         F.coalesce(learn, F.lit(False)).alias("learn"),
     )
-    chars = texts.select(F.sum(F.length("text"))).first()[0] or 0
-    blocks = texts.withColumn("block", F.pmod(F.xxhash64("doc_id", "text"), F.lit(chars // BLOCK_CHARS + 1)))
-    asked = _stored(blocks.groupBy("block").applyInArrow(_asked, "block long, key long, n long"))
-
-    counts = materialise(asked.groupBy("key").agg(F.sum("n").alias("n")))
+    counted = texts.select("text", "learn").mapInArrow(_counted, "key long, n long")
+    counts = _stored(counted.groupBy("key").agg(F.sum("n").alias("n")))
     words, grams = counts.where("key < 0"), counts.where("key >= 0")
-    totals = words.agg(F.sum("n"), F.count_if(F.col("n") > 0)).first()
-    parts = F.lit(grams.count() // PART_SIZE + 1)
-    shift = 8 * (DEPTH + 1 - _TOP)
-    grams = grams.withColumn("part", F.pmod(F.xxhash64(F.shiftright("key", shift)), parts))
-    node = "node long, zeros double, ones double, likely double"
-    # The top of the tree is bounded: two bytes of context, times 255 nodes for the bits of the next.
-    top = (
-        grams.groupBy("part").applyInArrow(_summary, node)
-        .withColumn("tree", F.lit(0)).groupBy("tree").applyInArrow(_top, "node long, so_far double, left double, shorter double")
-        .withColumn("part", F.pmod(F.xxhash64(F.shiftright("node", 8)), parts))
-    )
-    priced = grams.groupBy("part").cogroup(top.groupBy("part")).applyInArrow(_priced, "key long, value double")
+    total, distinct = words.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count_if(F.col("n") > 0)).first()
+    plain = F.log10((F.col("n") + 1) / F.lit(total + distinct + 1))
+    values = _stored(words.select("key", "n", plain.alias("value")).union(_probabilities(grams)))
 
-    values = words.select("key", F.col("n").cast("double").alias("value")).union(priced)
-    found = asked.select("block", "key").join(values, "key")
+    common = _most_common(values.where("key < 0"), common_words).union(
+        _most_common(values.where("key >= 0"), common_bytes)
+    )
     id_type = texts.schema["doc_id"].dataType.simpleString()
-    scores = blocks.groupBy("block").cogroup(found.groupBy("block")).applyInArrow(
-        lambda block, answers: _looked_up(block, answers, (totals[0], totals[1])),
-        f"doc_id {id_type}, learn boolean, n_bytes long, n_tokens long, n_known long, base_score double, score double",
+    scored = _stored(
+        texts.withColumn("row", F.monotonically_increasing_id()).mapInArrow(
+            _scorer(common.toArrow()), f"doc_id {id_type}, row long, {_SCORED}"
+        )
+    )
+    of_word = F.col("key") < 0
+    rest = scored.select("row", F.explode("rest").alias("key")).join(values, "key").groupBy("row").agg(
+        F.count_if(of_word & (F.col("n") > 0)).alias("more_known"),
+        F.sum(F.when(of_word, F.col("value")).otherwise(0.0)).alias("more_base"),
+        F.sum(F.when(of_word, 0.0).otherwise(F.col("value"))).alias("more_score"),
     )
-    return scores.select(
+    plus = lambda name, more: (F.col(name) + F.coalesce(more, F.lit(0))).alias(name)
+    return scored.join(rest, "row", "left").select(
         "doc_id",
         "learn",
         "n_tokens",
-        "n_known",
-        F.lit(totals[0] or 0).cast("long").alias("train_tokens"),
-        "base_score",
-        "score",
-        (-F.col("score") * float(np.log2(10)) / F.col("n_bytes")).alias("bits_per_byte"),
+        plus("n_known", "more_known"),
+        F.lit(total).alias("train_tokens"),
+        plus("base_score", "more_base"),
+        plus("score", "more_score"),
+        "n_bytes",
+    ).withColumn("bits_per_byte", -F.col("score") * float(np.log2(10)) / F.col("n_bytes"))
+
+
+def _probabilities(grams: DataFrame) -> DataFrame:
+    """``key, n, value`` with the log10 probability of every byte after its context."""
+    parts = F.lit(grams.count() // PART_SIZE + 1)
+    part = lambda key, bits: F.pmod(F.xxhash64(F.shiftright(key, bits)), parts)
+    grams = grams.withColumn("part", part("key", 8 * (DEPTH + 1 - _TOP)))
+    nodes = grams.groupBy("part").applyInArrow(_summary, "node long, zeros double, ones double, likely double")
+    # The top of the tree is bounded: two bytes of context, times 255 nodes for the bits of the next.
+    top = nodes.withColumn("tree", F.lit(0)).groupBy("tree").applyInArrow(
+        _top, "node long, so_far double, left double, shorter double"
     )
+    top = top.withColumn("part", part("node", 8))
+    return grams.groupBy("part").cogroup(top.groupBy("part")).applyInArrow(_priced, "key long, n long, value double")
 
 
 def _stored(rows: DataFrame) -> DataFrame:

@@ -135,11 +135,12 @@ def probability(depth, context, learned, node, bit):
     return chance
 
 
-@pytest.fixture(scope="module")
-def scored(spark):
+@pytest.fixture(scope="module", params=[(0, 0), (20, 6), (1000, 1000)])
+def scored(spark, request):
+    """Scores with no common entries, with some, and with all."""
     texts = ["ab ab  AC", "abba", None, "", "ca\tba ab", "ab zz é"]
     docs = spark.createDataFrame([(i, t, 1.5, "n") for i, t in enumerate(texts)], "doc_id long, text string, score double, n string")
-    rows = likelihood.text_likelihood(docs, F.col("doc_id") % 3 != 2).collect()
+    rows = likelihood.text_likelihood(docs, F.col("doc_id") % 3 != 2, "doc_id", "text", *request.param).collect()
     return texts, {r.doc_id: r for r in rows}
 
 
@@ -181,9 +182,8 @@ def test_likelihood_of_odd_texts(spark):
 
 def test_chances_of_all_bytes_add_up_to_one():
     """Over every next byte, also after contexts that were never learned."""
-    learned = pa.table({"block": [0] * 3, "text": ["abc abd", "b b b", "abc"], "learn": [True] * 3})
-    asked = likelihood._asked(learned)
-    counts = dict(zip(asked["key"].to_pylist(), asked["n"].to_pylist()))
+    learned = pa.record_batch({"text": ["abc abd", "b b b", "abc"], "learn": [True] * 3})
+    counts = {k: n for part in likelihood._counted([learned]) for k, n in zip(*part.to_pydict().values())}
     for context in (b"abc a", b"zzzzb", b"\n\n\n\n\n"):
         start = int.from_bytes(context[::-1], "big") << 8
         keys = sorted({k for k in counts if k >= 0} | {start + byte for byte in range(256)})
