@@ -50,6 +50,12 @@ def expand_lookback(anchors: DataFrame, days: int = LOOKBACK_DAYS, col: str = "d
     )
 
 
+def spike_window(spikes: DataFrame, days: int = LOOKBACK_DAYS) -> DataFrame:
+    """(rank, offset, day): the calendar days 0 to ``days`` before every spike."""
+    offsets = F.explode(F.sequence(F.lit(0), F.lit(days))).alias("offset")
+    return spikes.select("rank", "date", offsets).select("rank", "offset", F.date_sub("date", F.col("offset")).alias("day"))
+
+
 def plan_days(spikes: DataFrame, as_of: str = AS_OF, days: int = LOOKBACK_DAYS) -> DataFrame:
     """Distinct days covering every spike's look-back and the run date's, with file names."""
     anchors = spikes.select("date").unionByName(

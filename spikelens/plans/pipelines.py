@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelens.operators import spikes as sp
-from spikelens.plans.archives import day_status, land_days
+from spikelens.plans.archives import day_status, land_archives
 from spikelens.plans.dataset import dataset_rows, store_dataset
 from spikelens.plans.inference import predict_and_log
 from spikelens.plans.panel import main_panel
@@ -36,11 +36,9 @@ def _stage_panel(spark: SparkSession, tables_dir: str, base: str) -> DataFrame:
 
 
 def _stage_land(spark: SparkSession, tables_dir: str, base: str, days: DataFrame) -> EventStore:
-    marker = f"{base}/landed_days"
-    if not committed(spark, marker):
-        landed = land_days(spark, tables_dir, f"{base}/landed_lines", f"{base}/reports", days)
-        write_parquet(landed, marker)
-    return EventStore(spark, tables.event_lines(spark, tables_dir), f"{base}/landed_lines")
+    store = EventStore(spark, tables.event_lines(spark, tables_dir), f"{base}/event_store")
+    land_archives(store, tables.event_archives(spark, tables_dir), f"{base}/reports", days)
+    return store
 
 
 def _stage_dataset(spark: SparkSession, base: str, panel: DataFrame, store: EventStore) -> DataFrame:
@@ -60,11 +58,11 @@ def training_run(spark: SparkSession, tables_dir: str, run_id: str = "training")
     if not committed(spark, plan_path):
         spikes = sp.top_spikes(sp.changes(panel, "USDKRW"))
         write_parquet(sp.plan_days(spikes), plan_path)
-        status = day_status(spark, tables_dir, spark.read.parquet(plan_path))
-        write_parquet(status.where(F.col("status") != "found"), f"{base}/reports/unlanded_days")
     plan = spark.read.parquet(plan_path)
 
     store = _stage_land(spark, tables_dir, base, plan)
+    status = day_status(store.manifest(), plan)
+    write_parquet(status.where("status != 'found'"), f"{base}/reports/unlanded_days")
     rows = _stage_dataset(spark, base, panel, store)
 
     reports = f"{base}/reports/evaluation"

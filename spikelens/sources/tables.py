@@ -38,18 +38,13 @@ def event_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "event_archives", schemas.EVENT_ARCHIVES)
 
 
-def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "prediction_log", schemas.PREDICTION_LOG)
+def window_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "window_archives", schemas.EVENT_ARCHIVES)
 
 
-def raw_event_files(spark: SparkSession, pattern: str) -> DataFrame:
-    """Raw daily event files as whole lines, no header or quote handling.
+def daily_fetches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "daily_fetches", schemas.SERIES_FETCHES)
 
-    Returns ``(file_name, value)``; ``file_name`` comes from the file's
-    metadata, so a line keeps the name of the daily file it came from.
-    """
-    from pyspark.sql import functions as F
 
-    return spark.read.text(pattern).select(
-        F.col("_metadata.file_name").alias("file_name"), F.col("value")
-    )
+def prediction_log(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "prediction_log", schemas.PREDICTION_LOG)
