@@ -20,4 +20,6 @@ def labelled_texts(docs: DataFrame, labels: DataFrame, max_documents: int) -> Da
         .limit(max_documents)
     )
     # The limit above bounds what is broadcast.
-    return materialise(docs.join(F.broadcast(chosen), "doc_id").select("text", F.col("label").cast("int").alias("label")))
+    return materialise(
+        docs.join(F.broadcast(chosen), "doc_id").select(F.coalesce("text", F.lit("")).alias("text"), F.col("label").cast("int").alias("label"))
+    )
