@@ -20,10 +20,11 @@ from pyspark.ml.classification import (
 )
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelens.operators.metrics import summary_metrics
+from spikelens.sources.stores import current_version, publish
 
 SEED = 42
 TRAIN_PARTITIONS = 8
@@ -195,14 +196,13 @@ def importances(model, names: Sequence[str]) -> DataFrame:
 
 
 def _session_of(model):
-    from pyspark.sql import SparkSession
-
     return SparkSession.getActiveSession()
 
 
 def save_model(model, path: str) -> None:
-    model.write().overwrite().save(path)
+    """Publish ``model`` at ``path``; the last one stays until the new one is complete."""
+    publish(_session_of(model), path, model.save)
 
 
 def load_model(path: str) -> RandomForestClassificationModel:
-    return RandomForestClassificationModel.load(path)
+    return RandomForestClassificationModel.load(current_version(SparkSession.getActiveSession(), path))

@@ -13,7 +13,7 @@ from spikelens.operators.panel import build_panels_by_target
 from spikelens.plans.observations import current_observations
 from spikelens.plans.panel import PANEL_CTE, main_panel
 from spikelens.sources import tables
-from spikelens.sources.stores import write_parquet
+from spikelens.sources.stores import current_version, publish, write_parquet
 from spikelens.workspace import Workspace
 
 TARGET = "USDKRW"
@@ -48,12 +48,12 @@ def compute_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def store_dataset(rows: DataFrame, path: str, target: str = TARGET, keys=()) -> None:
-    """Write keys, date, vector, label and target as Parquet, replacing the previous dataset."""
-    write_parquet(vector_rows(rows, target, keys), path)
+    """Publish keys, date, vector, label and target as Parquet."""
+    publish(rows.sparkSession, path, lambda version: write_parquet(vector_rows(rows, target, keys), version))
 
 
 def read_dataset(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path)
+    return spark.read.parquet(current_version(spark, path))
 
 
 def build_dataset(spark: SparkSession, tables_dir: str) -> DataFrame:

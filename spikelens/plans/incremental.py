@@ -2,11 +2,12 @@
 
 State kept between runs, all under the workspace:
 
+* a ledger of the input files already used, with the number of rows each had;
 * the observation store (current value per series and date), upserted with
-  new fetches only;
+  the fetches of new files only;
 * news-volume parts: KOR line counts per (archive month, event date). A run
-  recounts only the archive months its new lines fall in, replacing those
-  parts, so recounting is idempotent and never rescans old months;
+  recounts only the archive months in which files were added, changed or
+  removed, however old these months are, and never rescans others;
 * the dataset itself, partitioned by month.
 
 After the state is updated the features are recomputed from the two small
@@ -20,6 +21,10 @@ nothing.
 
 from __future__ import annotations
 
+import datetime as dt
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,7 +36,14 @@ from spikelens.operators.panel import build_panel
 from spikelens.plans.dataset import FEATURES, TARGET
 from spikelens.sources import tables
 from spikelens.sources.observation_store import ObservationStore
-from spikelens.sources.stores import committed, overwrite_partitions, path_exists, write_parquet
+from spikelens.sources.stores import (
+    committed,
+    current_version,
+    overwrite_partitions,
+    path_exists,
+    publish,
+    write_parquet,
+)
 from spikelens.workspace import Workspace, materialise
 
 CUTOFF = "2026-01-01"
@@ -47,6 +59,40 @@ def _month(col: str) -> F.Column:
     return F.date_format(col, "yyyy-MM")
 
 
+def _in_months(day: str, months: list[str]) -> F.Column:
+    """Whether ``day`` lies in one of ``months``, as plain date ranges that reach the scan."""
+    starts = [dt.date.fromisoformat(f"{m}-01") for m in months]
+    ranges = [(F.col(day) >= F.lit(s)) & (F.col(day) < F.lit((s + dt.timedelta(days=31)).replace(day=1))) for s in starts]
+    return reduce(or_, ranges, F.lit(False))
+
+
+class FileLedger:
+    """The files of an input table that earlier runs used, by part: name, time and number of rows."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark, self.path = spark, path
+
+    @staticmethod
+    def parts(rows: DataFrame, part: F.Column) -> DataFrame:
+        """Only ``part``'s columns are read."""
+        return rows.groupBy(
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_modification_time").alias("time"),
+            part.alias("part"),
+        ).agg(F.count("*").alias("n"))
+
+    def changed(self, parts: DataFrame) -> DataFrame:
+        """Parts that differ from the recorded ones: ``file, time, part, n``, gone ones included."""
+        known = current_version(self.spark, self.path)
+        if known is None:
+            return parts
+        old = self.spark.read.parquet(known)
+        return parts.exceptAll(old).unionByName(old.exceptAll(parts))
+
+    def record(self, parts: DataFrame) -> None:
+        publish(self.spark, self.path, parts.write.parquet)
+
+
 class IncrementalDataset:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -54,16 +100,33 @@ class IncrementalDataset:
         self.observations = ObservationStore(spark, f"{root}/observations")
         self.volume_path = f"{root}/volume_parts"
         self.dataset_path = f"{root}/dataset"
+        self.seen_fetches = FileLedger(spark, f"{root}/seen_fetches")
+        self.seen_lines = FileLedger(spark, f"{root}/seen_lines")
 
     def started(self) -> bool:
         return committed(self.spark, self.dataset_path)
 
-    def recount_volume(self, lines: DataFrame, months: DataFrame) -> None:
+    def take_in(self, fetches: DataFrame, lines: DataFrame) -> None:
+        """Bring observations and volumes up to date with the given inputs."""
+        files = materialise(FileLedger.parts(fetches, F.lit("all")))
+        new = self.seen_fetches.changed(files).select(F.col("file").alias("_file")).distinct()
+        fresh = fetches.withColumn("_file", F.col("_metadata.file_path")).join(new, "_file", "left_semi")
+        self.observations.upsert(obs.clean_observations(fresh))
+        self.seen_fetches.record(files)
+
+        parts = materialise(FileLedger.parts(lines, _month("archive_day")))
+        months = sorted(r.part for r in self.seen_lines.changed(parts).select("part").distinct().collect())
+        self.recount_volume(lines, months)
+        self.seen_lines.record(parts)
+
+    def recount_volume(self, lines: DataFrame, months: list[str]) -> None:
         """Recount KOR lines of the archive months in ``months`` and replace their parts."""
-        scoped = lines.withColumn("archive_month", _month("archive_day")).join(
-            months, "archive_month", "left_semi"
-        )
-        overwrite_partitions(_volume_parts(scoped), self.volume_path, ["archive_month"])
+        if not months:
+            return
+        scoped = lines.where(_in_months("archive_day", months)).withColumn("archive_month", _month("archive_day"))
+        # A row without a date for every month, so that one without lines is emptied too.
+        emptied = self.spark.createDataFrame([(m, None, 0) for m in months], "archive_month string, date date, volume long")
+        overwrite_partitions(_volume_parts(scoped).unionByName(emptied), self.volume_path, ["archive_month"])
 
     def volume(self) -> DataFrame:
         if not path_exists(self.spark, self.volume_path):
@@ -118,7 +181,7 @@ def _volume_parts(lines: DataFrame) -> DataFrame:
 def incremental_dataset_update(
     spark: SparkSession, tables_dir: str, cutoff: str = CUTOFF
 ) -> DataFrame:
-    """Start from inputs before ``cutoff`` (once), then apply everything after it; return the stored rows."""
+    """Start from inputs before ``cutoff`` (once), then apply whatever came since; return the stored rows."""
     ws = Workspace.for_inputs(spark, tables_dir)
     state = IncrementalDataset(spark, ws.path("incremental", cutoff))
     catalog = tables.series_catalog(spark, tables_dir)
@@ -128,13 +191,9 @@ def incremental_dataset_update(
     cut_day = F.lit(cutoff).cast("date")
 
     if not state.started():
-        old_lines = lines.where(F.col("archive_day") < cut_day)
-        state.observations.upsert(obs.clean_observations(fetches.where(F.col("fetched_at") < cut_ts)))
-        state.recount_volume(old_lines, old_lines.select(_month("archive_day").alias("archive_month")).distinct())
+        state.take_in(fetches.where(F.col("fetched_at") < cut_ts), lines.where(F.col("archive_day") < cut_day))
         state.write_all(state.compute(catalog))
 
-    new_lines = lines.where(F.col("archive_day") >= cut_day)
-    state.observations.upsert(obs.clean_observations(fetches.where(F.col("fetched_at") >= cut_ts)))
-    state.recount_volume(lines, new_lines.select(_month("archive_day").alias("archive_month")).distinct())
+    state.take_in(fetches, lines)
     state.write_changed(state.compute(catalog))
     return state.stored().select(*COLUMNS)

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-import re
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from spikelens.operators import analysis as an
 from spikelens.operators import model as ml
-from spikelens.operators.metrics import confusion_matrix, metrics
+from spikelens.operators.metrics import confusion_matrix, metrics, summary_metrics
 from spikelens.plans.dataset import (
     FEATURES,
     compute_dataset,
@@ -18,7 +18,7 @@ from spikelens.plans.dataset import (
     vector_rows,
 )
 from spikelens.plans.panel import main_panel
-from spikelens.sources.stores import path_exists, write_parquet
+from spikelens.sources.stores import committed, current_version, write_parquet
 from spikelens.workspace import Workspace, materialise
 
 CUTOFF = an.CUTOFF
@@ -87,9 +87,9 @@ def train_and_report(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def final_model(spark: SparkSession, tables_dir: str):
-    """The saved model of ``train_and_report``, training it first if there is none."""
+    """The saved model of ``train_and_report``, training it first if none was finished."""
     ws = Workspace.for_inputs(spark, tables_dir)
-    if not path_exists(spark, ws.model):
+    if current_version(spark, ws.model) is None:
         train_and_report(spark, tables_dir)
     return ml.load_model(ws.model)
 
@@ -158,49 +158,87 @@ def train_next_day_forest(spark: SparkSession, tables_dir: str) -> DataFrame:
     return scored.select("date", "target", F.col("prediction").cast("int").alias("prediction"))
 
 
-def safe_name(name: str) -> str:
-    return re.sub(r"[^A-Za-z0-9_.-]", "_", name)
+def target_folder(ws: Workspace, series_id: str) -> str:
+    """Where a target's model, trials and test predictions lie; no two ids share a folder."""
+    return ws.path("models_by_target", quote(series_id, safe=""))
 
 
-def target_models_dir(ws: Workspace) -> str:
-    return ws.path("models_by_target")
+def _fingerprint(rows: DataFrame) -> dict[str, tuple[int, int, str]]:
+    """Per target with rows on both sides of the cutoff: their numbers and a digest of all its rows."""
+    day = F.lit(CUTOFF).cast("date")
+    digest = F.sum(F.xxhash64("date", "label", F.col("features").cast("string")).cast("decimal(20,0)"))
+    sides = rows.groupBy("series_id").agg(
+        F.count_if(F.col("date") < day).alias("n_train"),
+        F.count_if(F.col("date") >= day).alias("n_test"),
+        digest.cast("string").alias("digest"),
+    )
+    found = sides.where("n_train > 0 AND n_test > 0").collect()  # one row a target
+    return {r.series_id: (r.n_train, r.n_test, r.digest) for r in found}
 
 
-def train_and_report_by_target(spark: SparkSession, tables_dir: str, parallelism: int = 6) -> DataFrame:
-    """One tuned forest per target with rows on both sides of the cutoff; test predictions.
+TRIALS = "series_id string, trial int, num_trees int, max_depth int, min_rows_per_leaf int, score double, best boolean"
 
-    Targets are independent Spark ML jobs run side by side from a thread pool;
-    the list of targets comes from the catalog and is one name per target.
+
+class TargetRun:
+    """What one training run stored for its targets: test predictions and trials beside each model.
+
+    A target is finished once both are published. A run that stopped midway goes on with the targets
+    that are left; a run over other rows starts anew.
     """
-    ws = Workspace.for_inputs(spark, tables_dir)
-    rows = vector_rows(compute_dataset_by_target(spark, tables_dir), "target", ["series_id"])
-    rows = materialise(rows)
-    day = F.lit(CUTOFF).cast("date")
-    sides = rows.groupBy("series_id").agg(
-        F.count_if(F.col("date") < day).alias("n_train"), F.count_if(F.col("date") >= day).alias("n_test")
-    )
-    eligible = [r.series_id for r in sides.where("n_train > 0 AND n_test > 0").collect()]
 
-    def run(series_id: str):
-        mine = rows.where(F.col("series_id") == series_id)
-        train, test = split(mine)
+    def __init__(self, spark: SparkSession, ws: Workspace, rows: DataFrame):
+        self.spark, self.ws, self.rows = spark, ws, rows
+        self.targets = _fingerprint(rows)
+
+    def _path(self, series_id: str, table: str) -> str:
+        rows = "-".join(map(str, self.targets[series_id]))
+        return f"{target_folder(self.ws, series_id)}/runs/{rows}/{table}"
+
+    def train(self, series_id: str) -> None:
+        """Tune, save and evaluate the forest of one target."""
+        train, test = split(self.rows.where(F.col("series_id") == series_id))
         best, trials = ml.tune_forest(train, test, parallelism=3)
-        folder = f"{target_models_dir(ws)}/{safe_name(series_id)}"
-        ml.save_model(best, folder)
-        return ml.score(best, test).select("series_id", "date", "label", "prediction")
-
-    with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
-        parts = list(pool.map(run, eligible))
-    if not parts:
-        return spark.createDataFrame([], "series_id string, date date, label double, prediction double")
-    scored = parts[0]
-    for p in parts[1:]:
-        scored = scored.unionByName(p)
-    scored = materialise(scored)
+        ml.save_model(best, target_folder(self.ws, series_id))
+        scored = ml.score(best, test).select("series_id", "date", "label", "prediction")
+        write_parquet(scored, self._path(series_id, "predictions"))
+        # Written last: its presence says that the target is finished.
+        write_parquet(trials.select(F.lit(series_id).alias("series_id"), "*"), self._path(series_id, "trials"))
+
+    def finish(self, parallelism: int = 6) -> list[str]:
+        """Train the targets that are not finished yet, side by side; return which these were."""
+        left = [t for t in sorted(self.targets) if not committed(self.spark, self._path(t, "trials"))]
+        with ThreadPoolExecutor(max_workers=max(1, parallelism)) as pool:
+            list(pool.map(self.train, left))
+        return left
+
+    def table(self, name: str, schema: str) -> DataFrame:
+        paths = [self._path(t, name) for t in sorted(self.targets)]
+        return self.spark.read.schema(schema).parquet(*paths) if paths else self.spark.createDataFrame([], schema)
+
+
+def train_targets(spark: SparkSession, tables_dir: str, parallelism: int = 6) -> TargetRun:
+    """One tuned forest per target with rows on both sides of the cutoff, from the current tables.
+
+    Targets are independent Spark ML jobs run side by side from a thread pool.
+    """
+    ws = Workspace.for_inputs(spark, tables_dir)
+    rows = materialise(vector_rows(compute_dataset_by_target(spark, tables_dir), "target", ["series_id"]))
+    run = TargetRun(spark, ws, rows)
+    run.finish(parallelism)
+    return run
+
+
+def train_and_report_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Train and evaluate every target's forest; return the test predictions."""
+    run = train_targets(spark, tables_dir)
+    scored = run.table("predictions", "series_id string, date date, label double, prediction double")
     counts = scored.groupBy(
         "series_id", F.col("label").alias("actual"), F.col("prediction").alias("predicted")
     ).agg(F.count("*").alias("n"))
-    from spikelens.operators.metrics import summary_metrics
-
-    write_parquet(summary_metrics(counts, ["series_id"]), ws.path("reports", "metrics_by_target"))
+    write_parquet(summary_metrics(counts, ["series_id"]), run.ws.path("reports", "metrics_by_target"))
     return scored
+
+
+def trial_history_by_target(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The tuning trials behind every target's forest, with their settings and scores."""
+    return train_targets(spark, tables_dir).table("trials", TRIALS)

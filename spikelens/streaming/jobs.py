@@ -11,10 +11,19 @@ from spikelens import schemas
 from spikelens.functions import extract_field, parse_yyyymmdd
 from spikelens.operators import observations as obs
 from spikelens.operators.events import KEYWORD, filter_keyword
+from spikelens.plans.dataset import build_dataset
+from spikelens.plans.training import final_model
 from spikelens.sources import tables
 from spikelens.sources.observation_store import ObservationStore
-from spikelens.sources.stores import committed, is_directory, write_parquet, write_quarantine
-from spikelens.workspace import Workspace
+from spikelens.sources.stores import (
+    current_version,
+    is_directory,
+    overwrite_partitions,
+    path_exists,
+    write_parquet,
+    write_quarantine,
+)
+from spikelens.workspace import Workspace, materialise
 
 
 def _stream(spark: SparkSession, path: str, schema) -> DataFrame:
@@ -102,35 +111,46 @@ def streaming_observation_merge(spark: SparkSession, tables_dir: str) -> DataFra
     )
 
 
-def run_scoring(spark: SparkSession, model, source: str, sink: str, checkpoint: str) -> DataFrame:
-    """Score arriving dataset rows with ``model`` into a Parquet table (exactly once)."""
-    schema = spark.read.parquet(source).schema
-    scored = model.transform(_stream(spark, source, schema)).select("date", "label", "prediction")
+def run_scoring(spark: SparkSession, model, source: str, table: str, checkpoint: str) -> DataFrame:
+    """Score dataset rows with ``model`` as their files arrive; a date that comes again replaces its row.
+
+    ``source`` may be a pattern of folders, one for each version of the dataset; of rows that arrive
+    together the newest file's counts. The table has a folder per year.
+    """
+    schema = "date date, label double, prediction double, year int"
+
+    def replace(batch: DataFrame, batch_id: int) -> None:
+        newest = batch.groupBy("date").agg(F.max_by(F.struct("label", "prediction"), "time").alias("row"))
+        rows = materialise(newest.select("date", "row.*", F.year("date").alias("year")))
+        if path_exists(spark, table):
+            years = rows.select("year").distinct()
+            kept = spark.read.schema(schema).parquet(table).join(years, "year", "left_semi")
+            # Materialised first: the write below replaces files that this reads.
+            rows = materialise(kept.join(rows, "date", "left_anti").select(rows.columns).unionByName(rows))
+        overwrite_partitions(rows, table, ["year"])
+
+    arriving = spark.readStream.schema(spark.read.parquet(source).schema).parquet(source)
+    scored = model.transform(arriving.withColumn("time", F.col("_metadata.file_modification_time")))
     query = (
-        scored.writeStream.format("parquet")
-        .option("path", sink)
+        scored.select("date", "label", "prediction", "time")
+        .writeStream.foreachBatch(replace)
         .option("checkpointLocation", checkpoint)
-        .outputMode("append")
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
-    return spark.read.schema("date date, label double, prediction double").parquet(sink)
+    return spark.read.schema(schema).parquet(table).select("date", "label", "prediction")
 
 
 def streaming_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Score the stored dataset's rows with the saved forest as they land."""
-    from spikelens.plans.dataset import build_dataset
-    from spikelens.plans.training import final_model
+    """Build the dataset and score its rows with the saved forest as they land.
 
+    Each model has a table of its own, so a new one scores every row again. Dates that the dataset no
+    longer has are left out.
+    """
     ws = Workspace.for_inputs(spark, tables_dir)
-    if not committed(spark, ws.dataset):
-        build_dataset(spark, tables_dir)
+    dates = build_dataset(spark, tables_dir).select("date")
     model = final_model(spark, tables_dir)
-    return run_scoring(
-        spark,
-        model,
-        ws.dataset,
-        ws.path("streams", "scoring", "table"),
-        ws.path("streams", "scoring", "checkpoint"),
-    )
+    folder = ws.path("streams", "scoring", posixpath.basename(current_version(spark, ws.model)))
+    scored = run_scoring(spark, model, f"{ws.dataset}/versions/*", f"{folder}/table", f"{folder}/checkpoint")
+    return scored.join(dates, "date", "left_semi")
