@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from spikelens.operators import model as ml
 from spikelens.plans import dataset, incremental, pipelines, training
-from spikelens.sources.stores import current_version, publish, read_panel_csv, write_panel_csv
+from spikelens.sources.stores import current_version, input_files, publish, read_panel_csv, write_panel_csv
 from spikelens.streaming import jobs
 from spikelens.workspace import Workspace
 
@@ -27,12 +27,12 @@ def inputs(spark, sf0001, scratch_dir):
     lines = spark.read.parquet(f"{sf0001}/event_lines.parquet")
     fetches = spark.read.parquet(f"{sf0001}/series_fetches.parquet")
     lines.where("pmod(hash(value), 3) > 0").coalesce(1).write.parquet(f"{folder}/event_lines.parquet")
-    fetches.where("fetch_id % 4 > 0").coalesce(1).write.parquet(f"{folder}/series_fetches.parquet")
+    fetches.where("fetch_id % 4 != 2").coalesce(1).write.parquet(f"{folder}/series_fetches.parquet")
 
     def rest():
         """The lines and fetches that were missing arrive, old ones among them."""
         lines.where("pmod(hash(value), 3) = 0").coalesce(1).write.mode("append").parquet(f"{folder}/event_lines.parquet")
-        fetches.where("fetch_id % 4 = 0").coalesce(1).write.mode("append").parquet(f"{folder}/series_fetches.parquet")
+        fetches.where("fetch_id % 4 = 2").coalesce(1).write.mode("append").parquet(f"{folder}/series_fetches.parquet")
 
     return folder, rest
 
@@ -45,11 +45,15 @@ def test_incremental_update_counts_late_lines(spark, inputs, sf0001):
     assert_same(got, sf0001, dataset.BUILD_DATASET_SQL, rel=1e-7)
 
 
-def test_streamed_scores_have_one_row_per_date_after_a_rebuild(spark, inputs):
+@pytest.fixture()
+def small_model(spark, sf0001, inputs):
+    """A small forest, fitted on the whole tables, as the saved model of the copied ones."""
+    train, _ = training.split(training.dataset_vectors(spark, sf0001))
+    ml.save_model(ml.train_forest(train, ml.ForestSettings(num_trees=3)), Workspace.for_inputs(spark, inputs[0]).model)
+
+
+def test_streamed_scores_have_one_row_per_date_after_a_rebuild(spark, inputs, small_model):
     folder, rest = inputs
-    ws = Workspace.for_inputs(spark, folder)
-    small = ml.train_forest(training.split(training.dataset_vectors(spark, folder))[0], ml.ForestSettings(num_trees=3))
-    ml.save_model(small, ws.model)
     jobs.streaming_scoring(spark, folder)
     rest()
     got = {r.date: (r.label, r.prediction) for r in jobs.streaming_scoring(spark, folder).collect()}
@@ -58,12 +62,10 @@ def test_streamed_scores_have_one_row_per_date_after_a_rebuild(spark, inputs):
     assert {r.date: (r.label, r.prediction) for r in want} == got
 
 
-def test_a_run_starts_anew_when_inputs_change(spark, inputs):
+def test_a_run_starts_anew_when_inputs_change(spark, inputs, small_model):
     folder, rest = inputs
     ws = Workspace.for_inputs(spark, folder)
-    small = ml.train_forest(training.split(training.dataset_vectors(spark, folder))[0], ml.ForestSettings(num_trees=3))
-    ml.save_model(small, ws.model)
-    stages = lambda: {r for r, _, files in os.walk(ws.path("runs", "daily")) if "_SUCCESS" in files and "/dataset/" in r}
+    stages = lambda: {f for f, *_ in input_files(spark, ws.path("runs", "daily")) if "/dataset/versions/" in f and f.endswith("_SUCCESS")}
     pipelines.daily_inference(spark, folder, run_id="daily")
     first = stages()
     rest()
