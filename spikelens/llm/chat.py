@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from spikelens.llm import wordwise
+from spikelens.llm import bytewise
 from spikelens.llm.batches import batch_of, slices
 
 START, END = "<|im_start|>", "<|im_end|>"
@@ -78,14 +78,14 @@ def format_conversations(conversations: DataFrame, tokenizer_path: str) -> DataF
     )
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, cache = wordwise.byte_bpe(tokenizer_path)
+        tokenizer, encoder = bytewise.byte_bpe(tokenizer_path)
         start = np.array([tokenizer.get_vocab_size()], "<u4").tobytes()
         end = np.array([tokenizer.get_vocab_size() + 1], "<u4").tobytes()
-        line = cache.encode(["\n"])[0]
+        line = encoder.encode(["\n"])[0]
         for part in slices(batches):
             rows = []
-            roles = cache.encode([_role(r) for r in part["role"]])
-            texts = cache.encode([escape(t) for t in part["text"]])
+            roles = encoder.encode([_role(r) for r in part["role"]])
+            texts = encoder.encode([escape(t) for t in part["text"]])
             for conv_id, turn, role, text, role_ids, ids in zip(
                 part["conv_id"], part["turn"], part["role"], part["text"], roles, texts
             ):
@@ -137,7 +137,7 @@ def read_back(formatted: DataFrame, tokenizer_path: str) -> DataFrame:
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokenizer, _ = wordwise.byte_bpe(tokenizer_path)
+        tokenizer, _ = bytewise.byte_bpe(tokenizer_path)
         start, end = tokenizer.get_vocab_size(), tokenizer.get_vocab_size() + 1
         decode = lambda ids: tokenizer.decode(ids, skip_special_tokens=False)
         current, turns, state = (), None, None

@@ -15,7 +15,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from spikelens.llm import wordwise
+from spikelens.llm import bytewise
 from spikelens.llm.batches import slices
 from spikelens.workspace import materialise
 
@@ -93,10 +93,10 @@ def _cut(tokenizer_path: str, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, cache = wordwise.byte_bpe(tokenizer_path)
+        _, encoder = bytewise.byte_bpe(tokenizer_path)
         task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
         for part in slices(batches):
-            rows, texts = [], cache.encode(part["text"])
+            rows, texts = [], encoder.encode(part["text"])
             for doc_id, ids in zip(part["doc_id"], texts):
                 tokens = len(ids) // 4 + 1
                 for start in range(0, tokens, capacity):

@@ -1,6 +1,6 @@
 """Tokenize texts word by word with a cache, giving exactly the ids of the whole text.
 
-Both tokenizer families split a text before a space that starts a new word, so the ids of a
+Tokenizers split a text before a space that starts a new word, so the ids of a
 text are the ids of its words in a row. Words repeat far more often than texts do, so each
 worker process looks most of them up. Texts where the split would not hold (runs of blanks,
 a leading blank) are encoded whole by the tokenizer itself.
@@ -8,18 +8,11 @@ a leading blank) are encoded whole by the tokenizer itself.
 
 from __future__ import annotations
 
-import os
 import re
-from functools import lru_cache
-
-import numpy as np
 
 #: Words kept per worker process, about 100 MB; beyond it the cache starts anew.
 CACHED_WORDS = 400_000
 
-#: Unicode white space, as the tokenizers' split patterns see it.
-_BLANK = "\\t-\\r \\x85\\xa0\\u1680\\u2000-\\u200a\\u2028\\u2029\\u202f\\u205f\\u3000"
-
 
 class WordCache:
     """Ids of texts as little-endian unsigned 32-bit bytes.
@@ -57,36 +50,3 @@ class WordCache:
             next(uneven) if parts is None else self._first[parts[0]] + b"".join(map(known, parts[1:]))
             for parts in split
         ]
-
-
-def _as_bytes(ids: list[int]) -> bytes:
-    return np.array(ids, dtype="<u4").tobytes()
-
-
-@lru_cache(maxsize=2)
-def byte_bpe(path: str):
-    """The tokenizer of a byte-level BPE JSON file and the word cache over it."""
-    os.environ["TOKENIZERS_PARALLELISM"] = "false"
-    from tokenizers import Tokenizer
-
-    tokenizer = Tokenizer.from_file(path)
-    # Byte-level pieces are written with one character for each byte.
-    widths = np.array([len(tokenizer.id_to_token(i) or "") for i in range(tokenizer.get_vocab_size())])
-
-    def whole(texts: list[str]) -> list[bytes]:
-        return [_as_bytes(e.ids) for e in tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-
-    def words(missing: list[str]) -> list[bytes]:
-        out: list[bytes] = []
-        for at in range(0, len(missing), 2000):
-            part = missing[at : at + 2000]
-            ids = np.array(tokenizer.encode(" " + " ".join(part), add_special_tokens=False).ids, dtype="<u4")
-            ends = np.cumsum([len(w.encode()) + 1 for w in part])
-            cuts = np.searchsorted(np.cumsum(widths[ids]), ends) + 1
-            data, start = ids.tobytes(), 0
-            for cut in (cuts * 4).tolist():
-                out.append(data[start:cut])
-                start = cut
-        return out
-
-    return tokenizer, WordCache(words, whole, re.compile(f"[{_BLANK}] (?![^{_BLANK}])|^[{_BLANK}]| $"))
