@@ -1,8 +1,8 @@
 """Packing: cut tokenized documents into pieces and fill training windows closely.
 
 Full windows are cut off each document; the remainders are packed by minimum bin slack. Only
-their lengths matter, so the plan is made from a histogram with one count for each length,
-whatever the number of documents.
+their lengths matter, so the plan is made from how many there are of each length. Every task packs
+what it reads, in large blocks that fill windows by themselves.
 """
 
 from __future__ import annotations
@@ -12,12 +12,11 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from spikelens.llm import bytewise
 from spikelens.llm.batches import slices
-from spikelens.workspace import materialise
 
 #: Tokens in a full window.
 CAPACITY = 1024
@@ -25,8 +24,13 @@ CAPACITY = 1024
 #: Appended to each document.
 END_ID = 0
 
-_PIECE_COLUMNS = "doc_id long, start long, length long, ids array<int>, doc_tokens long, task long, position long"
-_PLACE_COLUMNS = "sequence_id long, offset long"
+#: Tokens that a task holds and packs together. Only the last few windows of a block are not full.
+BLOCK_TOKENS = 1 << 23
+
+#: Bits for the number of a window within its task.
+WINDOW_BITS = 33
+
+_COLUMNS = "doc_id long, start long, length long, ids array<int>, doc_tokens long, sequence_id long, offset long"
 
 
 def fill_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[int, int]]]:
@@ -52,6 +56,8 @@ def fill_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
                 sums |= sums << (length * batch) & within
                 n -= batch
                 batch *= 2
+            if sums >> room & 1:
+                break
         total, taken = sums.bit_length() - 1, {first: 1}
         for length, batch, before in reversed(steps):
             if not before >> total & 1:
@@ -66,53 +72,66 @@ def fill_windows(counts: dict[int, int], capacity: int) -> list[tuple[int, dict[
     return windows
 
 
-class _Places:
-    """Sequence and offset of the n-th piece of a length, for all pieces of the plan."""
-
-    def __init__(self, windows: list[tuple[int, dict[int, int]]]):
-        used: dict[int, int] = {}
-        rows, sequence = [], 0
-        for repeats, taken in windows:
-            offset = 0
-            for length, n in taken.items():
-                at = used.get(length, 0)
-                rows.append((length, at, sequence, n, offset))
-                used[length] = at + repeats * n
-                offset += length * n
-            sequence += repeats
-        self.table = np.array(sorted(rows), dtype=np.int64).reshape(-1, 5)
-        self.keys = self.table[:, 0] << 44 | self.table[:, 1]
-
-    def of(self, length: np.ndarray, number: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        row = self.table[np.searchsorted(self.keys, length << 44 | number, side="right") - 1]
-        behind = number - row[:, 1]
-        return row[:, 2] + behind // row[:, 3], row[:, 4] + behind % row[:, 3] * length
-
-
-def _cut(tokenizer_path: str, capacity: int, end_id: int):
+def _places(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray, int]:
+    """Window and offset of each piece, and how many windows there are."""
+    counts = np.bincount(lengths, minlength=capacity + 1)
+    used = np.cumsum(counts) - counts  # pieces in order of length, as far as they have a place
+    window, offset = np.empty(len(lengths), np.int64), np.empty(len(lengths), np.int64)
+    windows = 0
+    for repeats, taken in fill_windows(dict(enumerate(counts.tolist())), capacity):
+        at = 0
+        for length, n in taken.items():
+            here = slice(used[length], used[length] + repeats * n)
+            window[here] = windows + np.repeat(np.arange(repeats), n)
+            offset[here] = at + np.tile(np.arange(n) * length, repeats)
+            used[length] += repeats * n
+            at += length * n
+        windows += repeats
+    place = np.empty(len(lengths), np.int64)
+    place[np.argsort(lengths, kind="stable")] = np.arange(len(lengths))
+    return window[place], offset[place], windows
+
+
+def _pack(tokenizer_path: str, capacity: int, end_id: int):
     end = np.array([end_id], dtype="<u4").tobytes()
 
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        _, encoder = bytewise.byte_bpe(tokenizer_path)
-        task, seen = TaskContext.get().partitionId(), [0] * (capacity + 1)
-        for part in slices(batches):
-            rows, texts = [], encoder.encode(part["text"])
-            for doc_id, ids in zip(part["doc_id"], texts):
-                tokens = len(ids) // 4 + 1
-                for start in range(0, tokens, capacity):
-                    length = min(capacity, tokens - start)
-                    rows.append((doc_id, start, length, tokens, task, seen[length]))
-                    seen[length] += 1
-            doc_id, start, length, tokens, tasks, position = (pa.array(c, pa.int64()) for c in zip(*rows))
+    def packed(block: list[tuple[list, list[bytes]]], first: int) -> Iterator[pa.RecordBatch]:
+        """The pieces of a block of documents, in windows from ``first`` on; returns the next free one."""
+        tokens = [np.array([len(ids) // 4 + 1 for ids in texts]) for _, texts in block]
+        pieces = [-(-t // capacity) for t in tokens]
+        start = [(np.arange(n.sum()) - np.repeat(np.cumsum(n) - n, n)) * capacity for n in pieces]
+        length = [np.minimum(np.repeat(t, n) - s, capacity) for t, n, s in zip(tokens, pieces, start)]
+        window, offset, windows = _places(np.concatenate(length), capacity)
+        done = 0
+        for (doc_ids, texts), t, n, s, size in zip(block, tokens, pieces, start, length):
             # The pieces lie one behind the other in the ids of all texts.
             ids = pa.array(np.frombuffer(b"".join(ids + end for ids in texts), "<i4"))
-            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(length)).astype(np.int32), ids)
+            ids = pa.ListArray.from_arrays(np.append(0, np.cumsum(size)).astype(np.int32), ids)
+            doc_id = pa.array(doc_ids, pa.int64()).take(pa.array(np.repeat(np.arange(len(n)), n)))
+            here = slice(done, done + len(size))
+            done += len(size)
+            plain = (np.repeat(t, n), first + window[here], offset[here])
             yield pa.RecordBatch.from_arrays(
-                [doc_id, start, length, ids, tokens, tasks, position],
-                names=["doc_id", "start", "length", "ids", "doc_tokens", "task", "position"],
+                [doc_id, pa.array(s), pa.array(size), ids, *map(pa.array, plain)],
+                names=["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"],
             )
+        return first + windows
 
-    return cut
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        _, encoder = bytewise.byte_bpe(tokenizer_path)
+        first = TaskContext.get().partitionId() << WINDOW_BITS
+        block, held = [], 0
+        for part in slices(batches):
+            texts = encoder.encode(part["text"])
+            block.append((part["doc_id"], texts))
+            held += sum(map(len, texts)) // 4 + len(texts)
+            if held >= BLOCK_TOKENS:
+                first = yield from packed(block, first)
+                block, held = [], 0
+        if block:
+            yield from packed(block, first)
+
+    return pack
 
 
 def pack_documents(
@@ -127,7 +146,8 @@ def pack_documents(
 
     Returns ``doc_id, start, length, ids, doc_tokens, sequence_id, offset``: the ``length`` tokens
     ``ids`` from token ``start`` of the document lie from ``offset`` on in window ``sequence_id``.
-    The ``ids`` of a window, ordered by ``offset``, are its training sequence.
+    The ``ids`` of a window, ordered by ``offset``, are its training sequence. Windows are numbered within
+    the task that fills them, above the task's own number. Nothing is shuffled.
     Every document is its tokens and then ``end_id``, so a null or empty text is one piece of
     length 1. Rows repeated with the same id are packed each. Other columns are ignored, and an
     empty table gives an empty result.
@@ -135,24 +155,4 @@ def pack_documents(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), F.coalesce(F.col(text_column), F.lit("")).alias("text")
     )
-    pieces = materialise(texts.mapInArrow(_cut(tokenizer_path, capacity, end_id), _PIECE_COLUMNS))
-    # Pieces are numbered within their task and length; the counts of earlier tasks are added.
-    earlier = Window.partitionBy("length").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    per_task = pieces.groupBy("task", "length").agg(F.count("*").alias("pieces"))
-    before = per_task.select(
-        "task", "length", F.coalesce(F.sum("pieces").over(earlier), F.lit(0)).alias("before")
-    )
-    counts = {r["length"]: r["n"] for r in pieces.groupBy("length").agg(F.count("*").alias("n")).collect()}
-    places = _Places(fill_windows(counts, capacity))
-
-    @F.arrow_udf(_PLACE_COLUMNS)
-    def place(length: pa.Array, number: pa.Array) -> pa.Array:
-        found = places.of(length.to_numpy(), number.to_numpy())
-        return pa.StructArray.from_arrays([pa.array(x) for x in found], names=["sequence_id", "offset"])
-
-    # One row for each task and length, so the pieces with their ids need not be shuffled.
-    return (
-        pieces.join(F.broadcast(before), ["task", "length"])
-        .withColumn("place", place("length", F.col("position") + F.col("before")))
-        .select("doc_id", "start", "length", "ids", "doc_tokens", "place.*")
-    )
+    return texts.mapInArrow(_pack(tokenizer_path, capacity, end_id), _COLUMNS)
