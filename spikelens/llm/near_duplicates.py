@@ -35,8 +35,13 @@ DRAWS, BANDS = 3, 10
 #: Bits of the hash by which documents with a shingle are counted.
 COUNT_BITS = 20
 
+#: Bits of the map that tells how far two documents differ at least, as 64-bit numbers.
+MAP_WORDS = 16
+
 _SIGNED = pa.schema([("id", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
-_VECTOR = pa.schema([("id", pa.int64()), ("shingles", pa.binary())])
+_VECTOR = pa.schema(
+    [("id", pa.int64()), ("shingles", pa.binary()), ("weight", pa.float64()), ("bits", pa.list_(pa.int64()))]
+)
 _JUDGED = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("similarity", pa.float64())])
 
 
@@ -95,6 +100,27 @@ def signatures(texts: list[str], weights: np.ndarray) -> Iterator[tuple[bytes |
         start = end
 
 
+def vectors_of(texts: list[str], weights: np.ndarray) -> Iterator[tuple[bytes, float, np.ndarray]]:
+    """For each text its ascending shingles, their total weight and a parity bitmap of them.
+
+    Each repeat of a shingle flips a bit of its own, so two bitmaps differ in no more bits than the
+    texts differ in shingles.
+    """
+    hashes, counts = sorted_shingles(texts)
+    owner = np.repeat(np.arange(len(texts)), counts)
+    fresh = np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)]
+    first = np.flatnonzero(fresh)
+    repeat = np.arange(len(hashes)) - np.repeat(first, np.diff(first, append=len(hashes)))
+    bit = mix(hashes.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64)) % np.uint64(64 * MAP_WORDS)
+    maps = np.zeros((len(texts), MAP_WORDS), np.uint64)
+    np.bitwise_xor.at(maps, (owner, (bit >> np.uint64(6)).astype(np.int64)), np.uint64(1) << (bit & np.uint64(63)))
+    total = np.bincount(owner, weights[hashes >> np.uint32(32 - COUNT_BITS)], len(texts))
+    data, start = hashes.tobytes(), 0
+    for end, weight, bits in zip((np.cumsum(counts) * 4).tolist(), total.tolist(), maps.view(np.int64)):
+        yield data[start:end], weight, bits
+        start = end
+
+
 def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float:
     """Similarity of two ascending arrays of shingles with repeats."""
     both, inverse = np.unique(np.concatenate([a, b]), return_inverse=True)
@@ -109,22 +135,22 @@ def _links(buckets: DataFrame, vectors: DataFrame, weights: np.ndarray, least: f
 
     First every document of a bucket is compared with the smallest id in it, which joins groups of
     copies at one comparison each. Then only documents that still lie in different groups are
-    compared, unless their similarities to that first one differ too much: distances obey the
-    triangle inequality, so such a pair can't be similar.
+    compared, unless their similarities to that first one differ too much (distances obey the
+    triangle inequality) or their bitmaps do: such a pair can't be similar. Both are seen while the
+    bucket is joined, so only pairs near the limit ever leave it.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for row in zip(*(batch.column(n).to_pylist() for n in ("id", "other", "own", "others"))):
-                own, others = (np.frombuffer(x, "<u4") for x in row[2:])
-                rows.append((*row[:2], weighted_jaccard(own, others, weights)))
-            yield batch_of(rows, _JUDGED)
+            # Shingles are read where they lie in the batch, one pair at a time.
+            pairs = zip(batch.column("own"), batch.column("others"))
+            near = [weighted_jaccard(*(np.frombuffer(x.as_buffer(), "<u4") for x in pair), weights) for pair in pairs]
+            yield pa.RecordBatch.from_arrays([batch.column("id"), batch.column("other"), pa.array(near, pa.float64())], schema=_JUDGED)
 
     def judged(pairs: DataFrame) -> DataFrame:
         return materialise(
             pairs.select("id", "other").distinct()
-            .join(vectors.withColumnRenamed("shingles", "own"), "id")
+            .join(vectors.select("id", F.col("shingles").alias("own")), "id")
             .join(vectors.select(F.col("id").alias("other"), F.col("shingles").alias("others")), "other")
             .select("id", "other", "own", "others")
             .mapInArrow(judge, "id long, other long, similarity double")
@@ -140,10 +166,15 @@ def _links(buckets: DataFrame, vectors: DataFrame, weights: np.ndarray, least: f
         .select("bucket", "id", F.coalesce("similarity", F.lit(1.0)).alias("similarity"), F.coalesce("group", "id").alias("group"))
     )
     mixed = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
-    apart = materialise(members.join(mixed.select("bucket"), "bucket"))
+    apart = materialise(members.join(mixed.select("bucket"), "bucket").join(vectors.drop("shingles"), "id"))
     a, b = apart.alias("a"), apart.alias("b")
-    rest = a.join(b, F.expr("a.bucket = b.bucket AND a.group < b.group")).where(
-        F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9
+    # A shingle weighs 1 at least, so documents differ by no less weight than bits.
+    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(MAP_WORDS))
+    rest = a.join(
+        b,
+        F.expr("a.bucket = b.bucket AND a.group < b.group")
+        & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9)
+        & (differ * (1 + least) <= (F.col("a.weight") + F.col("b.weight")) * (1 - least) + 1e-6),
     )
     return near(to_first).union(near(judged(rest.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")))))
 
@@ -172,9 +203,7 @@ def near_duplicates(
 
     def shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for part in slices(batches):
-            hashes, sizes = sorted_shingles(part["text"])
-            data = np.split(hashes, np.cumsum(sizes)[:-1])
-            yield batch_of([(i, d.tobytes()) for i, d in zip(part["id"], data)], _VECTOR)
+            yield batch_of([(i, *v) for i, v in zip(part["id"], vectors_of(part["text"], weights))], _VECTOR)
 
     signed = materialise(texts.mapInArrow(sign, "id long, content binary, bands array<long>"))
     # Documents with all shingles equal count once from here on.
@@ -190,7 +219,9 @@ def near_duplicates(
     buckets = materialise(banded.join(shared, "bucket"))
     ids = buckets.select("id").distinct()
     vectors = materialise(
-        only_ids_in(texts, ids, "id").join(ids, "id").dropDuplicates(["id"]).mapInArrow(shingles, "id long, shingles binary")
+        only_ids_in(texts, ids, "id").join(ids, "id").dropDuplicates(["id"]).mapInArrow(
+            shingles, "id long, shingles binary, weight double, bits array<long>"
+        )
     )
     groups = connected_components(_links(buckets, vectors, weights, least))
     return (
