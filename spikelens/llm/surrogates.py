@@ -109,7 +109,15 @@ PERSON_HEAD = (
     rf"(?:(?:{TITLES}|{_NAMES}(?:-{_NAMES})?) )+(?:\p{{Lu}}\. ?)*"
     r"(?:(?:van|von|der|den|de|del|della|di|da|dos|du|la|le|ten|ter|zu|al|el|bin) )*"
 )
-SURNAME = r"\p{Lu}(?:\p{L}|['’]\p{Lu})\p{L}*(?:-\p{L}+|['’]\p{Lu}\p{L}*)*"
+#: What is often named after people, or stands behind words that are given names too: never a surname.
+NOT_SURNAMES = (
+    "Academy Airport Avenue Award Boulevard Cathedral Church City College County Era Faith Foundation Hospital Hotel"
+    " Institute Island Islands Library Museum Period Power Prize River Road School Square Station Street Theatre University"
+)
+SURNAME = (
+    rf"(?!(?:{'|'.join(NOT_SURNAMES.split())})(?!\p{{L}}))"
+    r"\p{Lu}(?:\p{L}|['’]\p{Lu})\p{L}*(?:-\p{L}+|['’]\p{Lu}\p{L}*)*"
+)
 
 #: What is replaced, in order of precedence: each kind and its pattern.
 KINDS = {
