@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikelens.operators import model as ml
-from spikelens.plans import dataset, incremental, pipelines, training
+from spikelens.plans import dataset, incremental, inference, pipelines, training
 from spikelens.sources.stores import current_version, input_files, publish, read_panel_csv, write_panel_csv
 from spikelens.streaming import jobs
 from spikelens.workspace import Workspace
@@ -101,6 +101,19 @@ def test_stopped_training_resumes_with_the_targets_left(spark, sf0001, scratch_d
     assert len(other.finish()) == 3
 
 
+def test_targets_are_trained_on_their_own_files_in_few_partitions(spark, inputs, monkeypatch):
+    monkeypatch.setattr(ml, "draw_settings", lambda *_: [ml.ForestSettings(2, 2, 1), ml.ForestSettings(3, 3, 2)])
+    layouts, layout = [], ml.fixed_layout
+    monkeypatch.setattr(ml, "fixed_layout", lambda rows, n=ml.TRAIN_PARTITIONS: layouts.append((len(rows.inputFiles()), n)) or layout(rows, n))
+    scored = training.train_and_report_by_target(spark, inputs[0]).collect()
+    targets = {r.series_id for r in scored}
+    assert targets and layouts == [(1, 1)] * len(targets)
+    newest = {s: max((r.date, r.prediction) for r in scored if r.series_id == s) for s in targets}
+    got = inference.predict_latest_by_target(spark, inputs[0]).collect()
+    assert {r.series_id: (r.date, r.prediction) for r in got} == newest and len(got) == len(targets)
+    assert ml.small_layout(ml.PARTITION_ROWS + 1) == 2
+
+
 def test_a_write_that_fails_midway_keeps_the_last_copy(spark, scratch_dir):
     path = f"{scratch_dir}/panel"
     panel = lambda rate: spark.sql(f"SELECT DATE '2024-01-02' AS date, {rate}D AS USDKRW, 1D AS WTI, 2D AS DXY")
