@@ -182,3 +182,16 @@ def test_tuning_keeps_the_best_trial(spark):
     assert winner.score == top and winner.trial == min(r.trial for r in rows if r.score == top)
     assert all(5 <= r.num_trees <= 10 and 2 <= r.max_depth <= 3 for r in rows)
     assert best.getNumTrees == winner.num_trees
+
+
+def test_each_trial_is_scored_without_the_other_forests(spark, monkeypatch):
+    df = planted(spark)
+    scored, count = [], ml.confusion_counts
+
+    def seen(rows):
+        scored.append(rows._jdf.queryExecution().analyzed().toString())
+        return count(rows)
+
+    monkeypatch.setattr(ml, "confusion_counts", seen)
+    ml.tune_forest(df, df, trials=3, space={"num_trees": (5, 10), "max_depth": (2, 3), "min_rows_per_leaf": (1, 2)})
+    assert len(scored) == 3 and not any("Union" in plan for plan in scored)
