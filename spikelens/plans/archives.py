@@ -26,11 +26,15 @@ def land_archives(store: EventStore, archives: DataFrame, reports_path: str, day
     Archives are chosen by name and time; only the chosen ones are unpacked, each once. Days whose
     archives are all unusable are reported under ``<reports_path>/unlandable_days``.
     """
-    if days is not None:
+    if days is None:
+        archives = archives.where(ar.archive_day().isNotNull())
+    else:
         archives = ar.archives_of_days(archives, days)
     new = store.new_files(archives.select("path", "modification_time"))
     if not new.isEmpty():
-        store.land(ar.unpack(archives.join(new, ["path", "modification_time"], "left_semi")))
+        chosen = archives.join(new, ["path", "modification_time"], "left_semi")
+        # All archives of a day go to one task, so that its folder gets one file however many there are.
+        store.land(ar.unpack(chosen.repartition(ar.archive_day())))
     status = day_status(store.manifest(), days)
     write_parquet(status.where("status = 'unusable'").select("day"), f"{reports_path}/unlandable_days")
 

@@ -14,6 +14,7 @@ import pytest
 
 from spikelens.plans import archives, spikes
 from spikelens.sources.event_store import EventStore
+from spikelens.sources.stores import input_files
 
 from tests.test_files_and_models import archives_df, make_zip
 
@@ -63,6 +64,15 @@ def test_only_archives_of_planned_days_are_opened(spark, scratch_dir, batches):
     }
 
 
+def test_the_archives_of_a_day_share_one_stored_file(spark, scratch_dir):
+    store = EventStore(spark, None, f"{scratch_dir}/store")
+    days = [(f"{i}/{day}.export.CSV.zip", i, named(day, b"%d" % i)) for i in range(1, 9) for day in ("20240102", "20240103")]
+    archives.land_archives(store, archives_df(spark, days).repartition(8), f"{scratch_dir}/reports")
+    files = [name for name, *_ in input_files(spark, f"{scratch_dir}/store/lines") if name.endswith(".parquet")]
+    assert len(files) == 2
+    assert landed(store) == [("2024-01-02", "8"), ("2024-01-03", "8")]
+
+
 def test_a_landing_that_stopped_midway_changes_nothing(spark, scratch_dir, batches):
     store = EventStore(spark, None, f"{scratch_dir}/store")
     archives.land_archives(store, batches[0], f"{scratch_dir}/reports")
