@@ -21,4 +21,4 @@ Sub-packages:
 * ``streaming``  -- Structured Streaming versions of the incremental jobs.
 """
 
-__version__ = "0.1.0"
+__version__ = "0.1.1"

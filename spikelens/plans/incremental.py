@@ -2,9 +2,10 @@
 
 State kept between runs, all under the workspace:
 
-* a ledger of the input files already used, with the number of rows each had;
-* the observation store (current value per series and date), upserted with
-  the fetches of new files only;
+* a ledger of the input files already used, with the number of rows each had
+  per month;
+* the observation store (current value per series and date), upserted only
+  with the fetches of those files and months that are new;
 * news-volume parts: KOR line counts per (archive month, event date). A run
   recounts only the archive months in which files were added, changed or
   removed, however old these months are, and never rescans others;
@@ -60,10 +61,18 @@ def _month(col: str) -> F.Column:
 
 
 def _in_months(day: str, months: list[str]) -> F.Column:
-    """Whether ``day`` lies in one of ``months``, as plain date ranges that reach the scan."""
-    starts = [dt.date.fromisoformat(f"{m}-01") for m in months]
-    ranges = [(F.col(day) >= F.lit(s)) & (F.col(day) < F.lit((s + dt.timedelta(days=31)).replace(day=1))) for s in starts]
-    return reduce(or_, ranges, F.lit(False))
+    """Whether ``day`` lies in one of ``months``, as plain date ranges that reach the scan.
+
+    Months in a row make one range: hundreds of comparisons a row would cost more than reading it.
+    """
+    ranges: list[list[dt.date]] = []
+    for start in sorted(dt.date.fromisoformat(f"{m}-01") for m in months):
+        end = (start + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == start:
+            ranges[-1][1] = end
+        else:
+            ranges.append([start, end])
+    return reduce(or_, [(F.col(day) >= F.lit(s)) & (F.col(day) < F.lit(e)) for s, e in ranges], F.lit(False))
 
 
 class FileLedger:
@@ -108,10 +117,9 @@ class IncrementalDataset:
 
     def take_in(self, fetches: DataFrame, lines: DataFrame) -> None:
         """Bring observations and volumes up to date with the given inputs."""
-        files = materialise(FileLedger.parts(fetches, F.lit("all")))
-        new = self.seen_fetches.changed(files).select(F.col("file").alias("_file")).distinct()
-        fresh = fetches.withColumn("_file", F.col("_metadata.file_path")).join(new, "_file", "left_semi")
-        self.observations.upsert(obs.clean_observations(fresh))
+        month = F.coalesce(_month("fetched_at"), F.lit("none"))
+        files = materialise(FileLedger.parts(fetches, month))
+        self.observations.upsert(obs.clean_observations(self.new_fetches(fetches, month, files)))
         self.seen_fetches.record(files)
 
         parts = materialise(FileLedger.parts(lines, _month("archive_day")))
@@ -119,6 +127,14 @@ class IncrementalDataset:
         self.recount_volume(lines, months)
         self.seen_lines.record(parts)
 
+    def new_fetches(self, fetches: DataFrame, month: F.Column, files: DataFrame) -> DataFrame:
+        """Fetches of the files and months in ``files`` that differ from those used before."""
+        new = self.seen_fetches.changed(files).select(F.col("file").alias("_file"), F.col("part").alias("_month")).distinct()
+        # One short row per file and month, so the documents stay where they are read.
+        return fetches.withColumns({"_file": F.col("_metadata.file_path"), "_month": month}).join(
+            F.broadcast(new), ["_file", "_month"], "left_semi"
+        )
+
     def recount_volume(self, lines: DataFrame, months: list[str]) -> None:
         """Recount KOR lines of the archive months in ``months`` and replace their parts."""
         if not months:
@@ -126,7 +142,9 @@ class IncrementalDataset:
         scoped = lines.where(_in_months("archive_day", months)).withColumn("archive_month", _month("archive_day"))
         # A row without a date for every month, so that one without lines is emptied too.
         emptied = self.spark.createDataFrame([(m, None, 0) for m in months], "archive_month string, date date, volume long")
-        overwrite_partitions(_volume_parts(scoped).unionByName(emptied), self.volume_path, ["archive_month"])
+        # One file for each month.
+        parts = _volume_parts(scoped).unionByName(emptied).repartition("archive_month")
+        overwrite_partitions(parts, self.volume_path, ["archive_month"])
 
     def volume(self) -> DataFrame:
         if not path_exists(self.spark, self.volume_path):

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import shutil
 
@@ -9,7 +10,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from spikelens.operators import model as ml
+from spikelens.operators import observations
 from spikelens.plans import dataset, incremental, inference, pipelines, training
+from spikelens.sources import tables
+from spikelens.sources.observation_store import ObservationStore
 from spikelens.sources.stores import current_version, input_files, publish, read_panel_csv, write_panel_csv
 from spikelens.streaming import jobs
 from spikelens.workspace import Workspace
@@ -130,3 +134,35 @@ def test_a_write_that_fails_midway_keeps_the_last_copy(spark, scratch_dir):
         write_panel_csv(panel(4).limit(0), path)
     write_panel_csv(panel(2), path)
     assert read_panel_csv(spark, path).first().USDKRW == 2
+
+
+def test_files_of_stored_observations_do_not_grow_with_the_series(spark, scratch_dir):
+    store = ObservationStore(spark, f"{scratch_dir}/observations")
+    # Made up for the test: 300 series, of which each has another value in the second batch.
+    rows = spark.range(0, 600, 1, 4).selectExpr(
+        "concat('S', id % 300) series_id", "date'2024-01-02' date", "double(id) value", "id fetch_id",
+        "timestamp_ntz'2024-01-05 00:00:00' fetched_at", "0 pos",
+    )
+    store.upsert(rows.where("fetch_id < 300"))
+    store.upsert(rows.where("fetch_id >= 300 AND series_id != 'S7'"))
+    got = {r.series_id: r.value for r in store.current().collect()}
+    assert got == {f"S{i}": float(i if i == 7 else i + 300) for i in range(300)}
+    assert len([f for f, *_ in input_files(spark, store.path) if f.endswith(".parquet")]) <= 64
+
+
+def test_incremental_update_merges_only_new_fetches(spark, sf0001, scratch_dir, monkeypatch):
+    state = incremental.IncrementalDataset(spark, f"{scratch_dir}/state")
+    fetches = tables.series_fetches(spark, sf0001)
+    lines = tables.event_lines(spark, sf0001).where("archive_day < '2015-02-01'")
+    merged, upsert = [], state.observations.upsert
+
+    def watched(candidates):
+        merged.append(candidates.agg(F.min("fetched_at")).first()[0])
+        upsert(candidates)
+
+    monkeypatch.setattr(state.observations, "upsert", watched)
+    state.take_in(fetches.where("fetched_at < '2026-03-01'"), lines)
+    state.take_in(fetches, lines)
+    assert merged[0] < dt.datetime(2026, 3, 1) <= merged[1]
+    want = {(r.series_id, r.date): r.value for r in observations.merge_observations(fetches).collect()}
+    assert {(r.series_id, r.date): r.value for r in state.observations.current().collect()} == want
