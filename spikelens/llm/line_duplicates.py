@@ -32,7 +32,7 @@ _LINE = pa.schema(
      ("bits", pa.int64()), ("bits2", pa.int64()), ("words", pa.list_(pa.int64()))]
 )
 _LINE_COLUMNS = "doc long, line int, size int, content long, bits long, bits2 long, words array<long>"
-_FOUND_COLUMNS = "doc long, line int, doc2 long, line2 int, gap int, more boolean"
+_FOUND_COLUMNS = "word long, doc long, line int, doc2 long, line2 int, gap int, more boolean"
 
 
 def _ordered(words: np.ndarray, per_line: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -156,7 +156,7 @@ def _candidates(least: float, every: bool):
                 pairs = [np.stack([best[found], found, distance[found]])]
             a, b, gap = np.concatenate(pairs, axis=1) if pairs else np.zeros((3, 0), np.int64)
             yield pa.RecordBatch.from_pydict(
-                {"doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32), "more": passed[b] > 1}
+                {"word": word[b], "doc": doc[b], "line": line[b], "doc2": doc[a], "line2": line[a], "gap": gap.astype(np.int32), "more": passed[b] > 1}
             )
 
     return candidates
@@ -196,25 +196,27 @@ def repeated_lines(
         .mapInArrow(_candidates(least, False), _FOUND_COLUMNS)
         .groupBy("doc", "line").agg(
             F.min(F.struct("gap", "doc2", "line2")).alias("best"),
-            (F.max("more") | (F.min(F.struct("doc2", "line2")) != F.max(F.struct("doc2", "line2")))).alias("more"),
+            F.collect_list(F.struct("word", "doc2", "line2", "more")).alias("all"),
         )
-        .select("doc", "line", "best.doc2", "best.line2", "more")
+        # The words that lead to other candidates than the likeliest.
+        .withColumn("all", F.filter("all", lambda x: x.more | (x.doc2 != F.col("best.doc2")) | (x.line2 != F.col("best.line2"))))
+        .select("doc", "line", "best.doc2", "best.line2", F.col("all.word").alias("more"))
     )
     judged = _verified(texts, found, least)
     near = judged.where("similar").select("doc", "line")
-    # Where the likeliest line is not similar after all, any other candidates get their turn.
-    failed = judged.where("NOT similar AND more").select("doc", "line", F.lit(True).alias("open"))
+    # Where the likeliest line is not similar after all, any other candidates get their turn, by the words that led to them.
+    failed = judged.where("NOT similar AND size(more) > 0").select("doc", "line", F.col("more").alias("open"))
     if not failed.isEmpty():
         # Only lines of about their size can be similar: those in the same grade of sizes or the next.
         grade = F.floor(F.log(F.shiftright("extent", 32)) / (math.log(1 / least) + 0.01))
         key = lambda g: F.xxhash64("word", g).alias("key")
         spot = F.xxhash64("doc", "line").alias("spot")
-        own = only_ids_in(index.select("*", spot), failed.select(spot), "spot", bits=24).join(failed, ["doc", "line"])
+        own = only_ids_in(index.select("*", spot), failed.select(spot), "spot", bits=24).join(failed, ["doc", "line"]).where("array_contains(open, word)")
         theirs = materialise(
             own.select("word", F.explode(F.sequence(grade - 1, grade + 1)).alias("grade")).select(key("grade")).distinct()
         )
         again = only_ids_in(index.select("*", key(grade)), theirs, "key", bits=24).join(failed, ["doc", "line"], "left").select(
-            *index.columns, F.coalesce("open", F.lit(False)).alias("open")
+            *index.columns, F.coalesce(F.array_contains("open", F.col("word")), F.lit(False)).alias("open")
         )
         every = again.repartition("word").sortWithinPartitions("word").mapInArrow(_candidates(least, True), _FOUND_COLUMNS)
         more = _verified(texts, materialise(every.select("doc", "line", "doc2", "line2", "more").dropDuplicates(["doc", "line", "doc2", "line2"])), least)
