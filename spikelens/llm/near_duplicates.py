@@ -38,11 +38,15 @@ COUNT_BITS = 20
 #: Bits of the map that tells how far two documents differ at least, as 64-bit numbers.
 MAP_WORDS = 16
 
+#: Documents of a bucket that are compared with each other at once, and most shingles of them.
+BLOCK, BLOCK_SHINGLES = 512, 500_000
+
 _SIGNED = pa.schema([("id", pa.int64()), ("content", pa.binary()), ("bands", pa.list_(pa.int64()))])
 _VECTOR = pa.schema(
     [("id", pa.int64()), ("shingles", pa.binary()), ("weight", pa.float64()), ("bits", pa.list_(pa.int64()))]
 )
 _JUDGED = pa.schema([("id", pa.int64()), ("other", pa.int64()), ("similarity", pa.float64())])
+_LINK = pa.schema([("a", pa.int64()), ("b", pa.int64())])
 
 
 @lru_cache(maxsize=1)
@@ -130,14 +134,71 @@ def weighted_jaccard(a: np.ndarray, b: np.ndarray, weights: np.ndarray) -> float
     return float((np.minimum(x, y) * weight).sum() / (np.maximum(x, y) * weight).sum())
 
 
+def common_weights(vectors: list[np.ndarray], weights: np.ndarray, width: int = 2048) -> np.ndarray:
+    """Weight of the shingles that each two of ``vectors`` share, repeats included."""
+    hashes = np.concatenate(vectors)
+    owner = np.repeat(np.arange(len(vectors)), [len(v) for v in vectors])
+    first = np.flatnonzero(np.append(True, (hashes[1:] != hashes[:-1]) | (owner[1:] != owner[:-1]))[: len(hashes)])
+    repeat = np.arange(len(hashes)) - np.repeat(first, np.diff(first, append=len(hashes)))
+    distinct, column, owners = np.unique(
+        hashes.astype(np.uint64) << np.uint64(32) | repeat.astype(np.uint64), return_inverse=True, return_counts=True
+    )
+    # Shingles of one document only add nothing, so they get no column.
+    shared = owners > 1
+    column, owner = (np.cumsum(shared) - 1)[column[shared[column]]], owner[shared[column]]
+    weight = weights[(distinct[shared] >> np.uint64(64 - COUNT_BITS)).astype(np.int64)].astype(float)
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    common = np.zeros((len(vectors), len(vectors)))
+    for start in range(0, len(weight), width):
+        here = slice(*np.searchsorted(column, (start, start + width)))
+        has = np.zeros((len(vectors), min(width, len(weight) - start)))
+        has[owner[here], column[here] - start] = 1
+        common += has * weight[start : start + width] @ has.T
+    return common
+
+
+def joined_by_links(documents: pa.Table, weights: np.ndarray, least: float) -> pa.Table:
+    """Links ``a, b`` that join what similar pairs among ``documents`` join, at most one for each document.
+
+    Documents with the same ``group`` count as joined already.
+    """
+    ids, group, weight = (documents[c].to_numpy() for c in ("id", "group", "weight"))
+    maps = documents["bits"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(ids), MAP_WORDS)
+    differ = np.zeros((len(ids), len(ids)), np.int32)
+    for bits in maps.T:
+        differ += np.bitwise_count(bits[:, None] ^ bits)
+    # A shingle weighs 1 at least, so documents differ by no less weight than bits.
+    total = weight[:, None] + weight
+    near = (differ * (1 + least) <= total * (1 - least) + 1e-6) & (group[:, None] != group)
+    some = np.flatnonzero(near.any(axis=1))
+    if len(some):
+        vectors = [np.frombuffer(documents["shingles"][i].as_buffer(), "<u4") for i in some.tolist()]
+        common, here = common_weights(vectors, weights), np.ix_(some, some)
+        similarity = common / (total[here] - common)
+        # Sums in another order may fall on the other side of the limit.
+        for a, b in np.argwhere(near[here] & (np.abs(similarity - least) < 1e-9)):
+            similarity[a, b] = weighted_jaccard(vectors[a], vectors[b], weights)
+        near[here] &= similarity >= least
+    near |= group[:, None] == group
+    root = np.arange(len(ids))
+    while True:
+        lower = np.where(near, root, len(ids)).min(axis=1)
+        lower = lower[lower]
+        if (lower == root).all():
+            break
+        root = lower
+    new = group != group[root]
+    return pa.table([ids[new], ids[root[new]]], schema=_LINK)
+
+
 def _links(buckets: DataFrame, vectors: DataFrame, weights: np.ndarray, least: float) -> DataFrame:
     """Verified links ``a, b`` that join all near duplicates of every bucket (``bucket, id``).
 
     First every document of a bucket is compared with the smallest id in it, which joins groups of
-    copies at one comparison each. Then only documents that still lie in different groups are
-    compared, unless their similarities to that first one differ too much (distances obey the
-    triangle inequality) or their bitmaps do: such a pair can't be similar. Both are seen while the
-    bucket is joined, so only pairs near the limit ever leave it.
+    copies at one comparison each. Then only buckets whose documents still lie in different groups
+    are compared in full. Large ones are dealt into blocks, and each two blocks meet in a group of
+    their own, so that no task holds a whole bucket. Only the links that join groups leave it.
     """
 
     def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -161,22 +222,20 @@ def _links(buckets: DataFrame, vectors: DataFrame, weights: np.ndarray, least: f
     to_first = judged(led.where("id != other"))
     groups = connected_components(near(to_first)).withColumnRenamed("component", "group")
     members = (
-        led.join(to_first, ["id", "other"], "left")
-        .join(groups, "id", "left")
-        .select("bucket", "id", F.coalesce("similarity", F.lit(1.0)).alias("similarity"), F.coalesce("group", "id").alias("group"))
+        buckets.join(groups, "id", "left")
+        .select("bucket", "id", F.coalesce("group", "id").alias("group"))
     )
     mixed = members.groupBy("bucket").agg(F.min("group").alias("a"), F.max("group").alias("b")).where("a != b")
-    apart = materialise(members.join(mixed.select("bucket"), "bucket").join(vectors.drop("shingles"), "id"))
-    a, b = apart.alias("a"), apart.alias("b")
-    # A shingle weighs 1 at least, so documents differ by no less weight than bits.
-    differ = sum(F.bit_count(F.col("a.bits")[i].bitwiseXOR(F.col("b.bits")[i])) for i in range(MAP_WORDS))
-    rest = a.join(
-        b,
-        F.expr("a.bucket = b.bucket AND a.group < b.group")
-        & (F.abs(F.col("a.similarity") - F.col("b.similarity")) <= 1 - least + 1e-9)
-        & (differ * (1 + least) <= (F.col("a.weight") + F.col("b.weight")) * (1 - least) + 1e-6),
+    apart = materialise(members.join(mixed.select("bucket"), "bucket").join(vectors, "id"))
+    blocks = apart.groupBy("bucket").agg(
+        F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("weight") / BLOCK_SHINGLES)).alias("blocks")
     )
-    return near(to_first).union(near(judged(rest.select(F.col("a.id").alias("id"), F.col("b.id").alias("other")))))
+    block = F.pmod(F.xxhash64("id"), "blocks")
+    others = F.filter(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1), lambda x: (x != block) | (F.col("blocks") == 1))
+    met = apart.join(blocks, "bucket").select("*", block.alias("block"), F.explode(others).alias("other"))
+    low, high = F.least("block", "other").alias("low"), F.greatest("block", "other").alias("high")
+    rest = met.groupBy("bucket", low, high).applyInArrow(lambda d: joined_by_links(d, weights, least), "a long, b long")
+    return near(to_first).union(rest)
 
 
 def near_duplicates(
