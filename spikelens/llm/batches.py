@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable, Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 
 #: Characters of text worked on at once. One longer text is a slice of its own.
 SLICE_CHARS = 2_000_000
@@ -13,15 +14,16 @@ SLICE_CHARS = 2_000_000
 def slices(batches: Iterable[pa.RecordBatch], text_column: str = "text") -> Iterator[dict[str, list]]:
     """The rows of ``batches`` as lists by column, in slices of bounded text size."""
     for batch in batches:
-        columns = {name: batch.column(name).to_pylist() for name in batch.schema.names}
-        texts, start, chars = columns[text_column], 0, 0
-        for i, text in enumerate(texts):
-            if i > start and chars + len(text) > SLICE_CHARS:
-                yield {name: values[start:i] for name, values in columns.items()}
+        start, chars = 0, 0
+        # Only the slice at hand becomes Python values, not the whole batch.
+        part = lambda start, end: batch.slice(start, end - start).to_pydict()
+        for i, length in enumerate(pc.utf8_length(batch.column(text_column)).to_pylist()):
+            if i > start and chars + length > SLICE_CHARS:
+                yield part(start, i)
                 start, chars = i, 0
-            chars += len(text)
-        if start < len(texts):
-            yield {name: values[start:] for name, values in columns.items()}
+            chars += length
+        if start < batch.num_rows:
+            yield part(start, batch.num_rows)
 
 
 def batch_of(rows: list[tuple], schema: pa.Schema) -> pa.RecordBatch:
