Reaction times count news once per keyword and read the lines once (news_reaction_time)

Symptom: news_reaction_time spilled, and its shuffles outgrew its tables: counts by event code were repeated for every target of a keyword and grouped again, and all of that ran twice.
Evidence: With ten times the sf0.1 tables, each of two scans of the event lines fed 5.6 million rows into an aggregate that spilled: 152 MB in total with 1 GB of memory on local[6]. Three executors of 3 GB spilled nothing, before or after.
Fix: Targets with the same keywords share one set of counts, which meets the moves only in the last join. One aggregate holds the sums of all lags, so neither the lines nor the joined rows are needed twice.
Effect: at 1 GB of input CPU 2413 -> 958 s, shuffle 5.92 -> 0.67 GB, spill 0.76 -> 0.00 GB, read 1.17 -> 0.61 GB, longest task 46 -> 51 s, peak JVM execution memory of a task 893 -> 302 MB; at 6 GB of input CPU 15282 -> 3748 s, shuffle 38.72 -> 3.51 GB, spill 9.53 -> 0.53 GB, read 7.03 -> 3.66 GB, longest task 279 -> 70 s, peak JVM execution memory of a task 1963 -> 1040 MB; with hot keys, at 1 GB of input CPU 2796 -> 806 s, shuffle 5.91 -> 0.66 GB, spill 0.76 -> 0.00 GB, read 1.17 -> 0.61 GB, longest task 47 -> 42 s, peak JVM execution memory of a task 893 -> 285 MB.

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from spikelens.functions import extract_field, parse_yyyymmdd
@@ -15,60 +17,75 @@ CODE_FIELD = 12
 MAX_LAG = 5
 
 
+def target_keywords(catalog: DataFrame) -> DataFrame:
+    """``series_id, keywords`` of every target that has one; a series listed more than once has several.
+
+    ``keywords`` is a JSON list, as aggregates and joins by text hold less than those by array.
+    """
+    targets = catalog.where((F.col("role") == "target") & F.col("keyword").isNotNull())
+    return targets.groupBy("series_id").agg(F.to_json(F.sort_array(F.collect_list("keyword"))).alias("keywords"))
+
+
 def coded_volume(catalog: DataFrame, lines: DataFrame, code_field: int = CODE_FIELD) -> DataFrame:
-    """``series_id, code, date, volume`` of lines with each target's keyword; never 0."""
+    """``keywords, code, date, volume`` of lines with the keywords of any target; never 0.
+
+    Targets with the same keywords share their rows, so these don't grow with the number of targets.
+    """
     code = extract_field("value", code_field)
     tagged = tag_keywords(lines.select("value"), keyword_list(catalog))
-    counts = tagged.select("keyword", code.alias("code"), extract_field("value", 1).alias("raw")).where("code != ''")
-    per_day = counts.groupBy("keyword", "code", "raw").agg(F.count("*").alias("n"))
-    targets = catalog.where((F.col("role") == "target") & F.col("keyword").isNotNull()).select("series_id", "keyword")
-    dated = per_day.select("keyword", "code", parse_yyyymmdd("raw").alias("date"), "n").where("date IS NOT NULL")
-    return dated.join(targets, "keyword").groupBy("series_id", "code", "date").agg(F.sum("n").alias("volume"))
+    coded = tagged.select("keyword", code.alias("code"), extract_field("value", 1).alias("raw")).where("code != ''")
+    sought = target_keywords(catalog).select("keywords").distinct()
+    # One row per keyword of the catalog: broadcast, so that the lines stay where they are.
+    terms = F.broadcast(sought.select("keywords", F.explode(F.from_json("keywords", "array<string>")).alias("keyword")))
+    # Only one text is read as a given date, so the counts by text are those by date.
+    per_day = coded.join(terms, "keyword").groupBy("keywords", "code", "raw").agg(F.count("*").alias("volume"))
+    return per_day.select("keywords", "code", parse_yyyymmdd("raw").alias("date"), "volume").where("date IS NOT NULL")
 
 
-def reaction_times(panels: DataFrame, volumes: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
+def reaction_times(panels: DataFrame, keywords: DataFrame, volumes: DataFrame, max_lag: int = MAX_LAG) -> DataFrame:
     """``series_id, code, lag, n, corr``: moves against the volume ``lag`` panel rows earlier.
 
-    ``panels`` has ``series_id, date, target``; ``volumes`` is sparse, and days it lacks count as 0. They
-    add nothing to the sums that a correlation is made of, so only days with news are joined, whatever
-    the number of codes. ``corr`` is null where a side is constant or fewer than two pairs exist.
+    ``panels`` has ``series_id, date, target``, ``keywords`` has ``series_id, keywords``; ``volumes`` is
+    sparse, and days it lacks count as 0. They add nothing to the sums that a correlation is made of, so
+    only days with news are joined, whatever the number of codes. ``corr`` is null where a side is constant
+    or fewer than two pairs exist.
     """
     moves = changes(panels, "target", ["series_id"]).select(
         "series_id", "date", F.when(~F.isnan("change"), F.abs("change")).alias("move")
     )
-    later = F.array(*[F.lead("move", lag).over(ordered(["series_id"])) for lag in range(max_lag + 1)])
-    rows = materialise(moves.select("series_id", "date", later.alias("moves")))
-    paired = lambda df, *keys: df.select(*keys, F.posexplode("moves").alias("lag", "move")).where("move IS NOT NULL")
-
-    sides = paired(rows, "series_id").groupBy("series_id", "lag").agg(
-        F.count("*").alias("n"),
-        F.avg("move").alias("mean"),
-        F.sum("move").alias("x"),
-        F.sum(F.col("move") * F.col("move")).alias("xx"),
-        (F.min("move") == F.max("move")).alias("even"),
-    )
-    news = rows.join(volumes, ["series_id", "date"])
+    lags = range(max_lag + 1)
+    later = [F.lead("move", lag).over(ordered(["series_id"])).alias(f"move_{lag}") for lag in lags]
+    rows = materialise(moves.select("series_id", "date", *later))
+
+    def by_lag(df: DataFrame, keys: list[str], sums: Callable[[Column], dict[str, Column]]) -> DataFrame:
+        """``sums`` of every lag's moves, as one row for each of the ``keys`` and lag."""
+        named = {lag: sums(F.col(f"move_{lag}")) for lag in lags}
+        wide = df.groupBy(*keys).agg(*[c.alias(f"{name}_{lag}") for lag in lags for name, c in named[lag].items()])
+        each = [F.struct(F.lit(lag).alias("lag"), *[F.col(f"{name}_{lag}").alias(name) for name in named[lag]]) for lag in lags]
+        return wide.select(*keys, F.inline(F.array(*each)))
+
+    sides = by_lag(rows, ["series_id"], lambda move: {
+        "n": F.count(move),
+        "mean": F.avg(move),
+        "x": F.sum(move),
+        "xx": F.sum(move * move),
+        "even": F.min(move) == F.max(move),
+    })
     volume = F.col("volume").cast("double")
-    sums = paired(news, "series_id", "code", "volume").groupBy("series_id", "code", "lag").agg(
-        F.count("*").alias("days"),
-        F.min("volume").alias("least"),
-        F.max("volume").alias("most"),
-        F.sum(volume).alias("y"),
-        F.sum(volume * volume).alias("yy"),
-        F.sum(F.col("move") * volume).alias("xy"),
-    )
-    lags = F.explode(F.sequence(F.lit(0), F.lit(max_lag))).alias("lag")
-    codes = news.select("series_id", "code").distinct().select("series_id", "code", lags)
-    all_rows = codes.join(sides, ["series_id", "lag"], "left").join(sums, ["series_id", "code", "lag"], "left")
-    constant = F.col("even") | F.col("days").isNull() | (
+    news = rows.join(keywords, "series_id").join(volumes, ["keywords", "date"])
+    sums = by_lag(news, ["series_id", "code"], lambda move: {
+        "days": F.count(move),
+        "least": F.min(F.when(move.isNotNull(), F.col("volume"))),
+        "most": F.max(F.when(move.isNotNull(), F.col("volume"))),
+        "y": F.sum(F.when(move.isNotNull(), volume)),
+        "yy": F.sum(F.when(move.isNotNull(), volume * volume)),
+        "xy": F.sum(move * volume),
+    })
+    constant = F.col("even") | (F.col("days") == 0) | (
         (F.col("days") == F.col("n")) & (F.col("least") == F.col("most"))
     )
     spread = (F.col("xx") - F.col("x") * F.col("mean")) * (F.col("yy") - F.col("y") * F.col("y") / F.col("n"))
     corr = (F.col("xy") - F.col("mean") * F.col("y")) / F.sqrt(spread)
-    return all_rows.select(
-        "series_id",
-        "code",
-        F.col("lag").cast("int").alias("lag"),
-        F.coalesce("n", F.lit(0)).alias("n"),
-        F.when((F.col("n") >= 2) & ~constant, corr).alias("corr"),
+    return sums.join(sides, ["series_id", "lag"]).select(
+        "series_id", "code", "lag", "n", F.when((F.col("n") >= 2) & ~constant, corr).alias("corr")
     )

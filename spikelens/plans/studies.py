@@ -12,7 +12,7 @@ from spikelens.operators import model as ml
 from spikelens.operators.analysis import CUTOFF
 from spikelens.operators.drift import compare_sides
 from spikelens.operators.metrics import summary_metrics
-from spikelens.operators.reaction import coded_volume, reaction_times
+from spikelens.operators.reaction import coded_volume, reaction_times, target_keywords
 from spikelens.operators.replay import replay_runs
 from spikelens.plans.dataset import FEATURES, compute_dataset
 from spikelens.plans.panel import build_panels_by_target
@@ -29,8 +29,9 @@ def replay_daily_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def news_reaction_time(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Correlation of every target's moves with the news 0 to 5 panel rows earlier, by event code."""
-    volumes = coded_volume(tables.series_catalog(spark, tables_dir), tables.event_lines(spark, tables_dir))
-    return reaction_times(build_panels_by_target(spark, tables_dir), volumes)
+    catalog = tables.series_catalog(spark, tables_dir)
+    volumes = coded_volume(catalog, tables.event_lines(spark, tables_dir))
+    return reaction_times(build_panels_by_target(spark, tables_dir), target_keywords(catalog), volumes)
 
 
 def feature_drift(spark: SparkSession, tables_dir: str) -> DataFrame:

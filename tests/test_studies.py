@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import math
 import os
 import re
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from spikelens.operators import observations as obs
 from spikelens.operators.drift import compare_sides
+from spikelens.operators.reaction import coded_volume, reaction_times, target_keywords
 from spikelens.operators.replay import replay_runs, run_days
 from spikelens.plans import dataset, panel, studies, training
 from spikelens.sources import tables
@@ -118,6 +120,44 @@ def test_reaction_times(spark, sf0001):
         assert rows[key][0] == n and rows[key][1] == (None if corr is None else pytest.approx(corr, abs=1e-9))
 
 
+def test_reaction_times_read_the_lines_once(spark, sf0001):
+    plan = studies.news_reaction_time(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Relation [file_name#") == 1
+
+
+def test_targets_with_the_same_keyword_share_their_volume(spark):
+    # Made-up lines and targets: B is listed with two keywords, C twice with one, D without any.
+    catalog = spark.createDataFrame(
+        [("A", "target", "KOR"), ("A2", "target", "KOR"), ("B", "target", "KOR"), ("B", "target", "USA"),
+         ("C", "target", "USA"), ("C", "target", "USA"), ("D", "target", None), ("E", "driver", "USA")],
+        "series_id string, role string, keyword string",
+    )
+    found = [("20240102", "KOR"), ("20240103", "KOR"), ("20240103", "KOR USA"), ("20240105", "USA"), ("20249999", "KOR"), ("", "KOR")]
+    lines = spark.createDataFrame(
+        [("\t".join(["1", day, *[""] * 10, "04", text]),) for day, text in found]
+        + [("\t".join(["1", "20240102", *[""] * 10, "", "KOR"]),), ("KOR",), ("",)], "value string"
+    )
+    volumes = coded_volume(catalog, lines)
+    assert {(*json.loads(r.keywords), r.code, r.date.day): r.volume for r in volumes.collect()} == {
+        ("KOR", "04", 2): 1, ("KOR", "04", 3): 2,
+        ("KOR", "USA", "04", 2): 1, ("KOR", "USA", "04", 3): 3, ("KOR", "USA", "04", 5): 1,
+        ("USA", "USA", "04", 3): 2, ("USA", "USA", "04", 5): 2,
+    }
+
+    rates = [100.0, 101.0, 104.0, 104.0, 98.0]
+    panels = spark.createDataFrame(
+        [(s, dt.date(2024, 1, 1 + i), rate) for s in ("A", "A2", "B", "C", "D") for i, rate in enumerate(rates)],
+        "series_id string, date date, target double",
+    )
+    rows = {(r.series_id, r.lag): r for r in reaction_times(panels, target_keywords(catalog), volumes).collect()}
+    assert set(rows) == {(s, lag) for s in ("A", "A2", "B", "C") for lag in range(6)}
+    moves = [abs(b / a - 1) for a, b in zip(rates, rates[1:])]
+    for series, volume in {"A": [1, 2, 0, 0], "A2": [1, 2, 0, 0], "B": [1, 3, 0, 1], "C": [0, 1, 0, 1]}.items():
+        assert rows[series, 0].n == 4 and rows[series, 0].corr == pytest.approx(np.corrcoef(moves, volume)[0, 1])
+    assert [rows["A", lag].n for lag in range(6)] == [4, 4, 3, 2, 1, 0]
+    assert rows["A", 4].corr is None and rows["A", 5].corr is None
+
+
 def statistics(values):
     values = sorted(values)
     if not values:
