Daily event files are read once and stored where they are read (ingest_event_files)

Symptom: ingest_event_files read every text file twice, to store its lines and to count them, and shuffled all lines both times to match them with the list of new files.
Evidence: With ten times the sf0.1 tables (4,199 small days), two text scans of 1,221,736 lines each, and 103 MB shuffled only for that match; one writing task held 109 MB.
Fix: The list of new files is broadcast, so lines stay in the task that reads them. Lines are counted from the stored columns, not from the text.
Effect: at 1 GB of input CPU 960 -> 881 s, shuffle 2.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.13 GB, longest task 15 -> 9 s, peak JVM execution memory of a task 671 -> 470 MB; at 6 GB of input CPU 2081 -> 1924 s, shuffle 12.26 -> 6.15 GB, spill 0.80 -> 0.80 GB, read 37.36 -> 23.22 GB, longest task 33 -> 38 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 843 -> 869 s, shuffle 2.04 -> 1.03 GB, spill 0.00 -> 0.00 GB, read 6.22 -> 4.13 GB, longest task 18 -> 8 s, peak JVM execution memory of a task 705 -> 470 MB.

@@ -10,7 +10,7 @@ from spikelens.operators import spikes as sp
 from spikelens.plans.spikes import main_spikes, planned_days
 from spikelens.sources import archives as ar
 from spikelens.sources import event_files, tables
-from spikelens.sources.event_store import EventStore, describe
+from spikelens.sources.event_store import EventStore
 from spikelens.sources.stores import write_parquet
 from spikelens.workspace import Workspace, materialise
 
@@ -109,8 +109,11 @@ def ingest_event_files(spark: SparkSession, folder: str, store: EventStore) -> D
     """
     new = materialise(store.new_files(event_files.event_files(spark, folder), "landed_at").where("day IS NOT NULL"))
     if not new.isEmpty():
-        lines = event_files.event_file_lines(spark, folder).join(new, ["path", "day", "landed_at"], "left_semi")
-        store.land(lines, describe(new, lines))
+        # The list of files is broadcast, so that lines are stored by the tasks that read them.
+        lines = event_files.event_file_lines(spark, folder).join(
+            F.broadcast(new), ["path", "day", "landed_at"], "left_semi"
+        )
+        store.land(lines, new)
     return store.lines()
 
 

@@ -48,7 +48,8 @@ class EventStore:
         """Add files and their lines: ``path, day, landed_at, line``, and ``reason, n_lines`` of files.
 
         Files are the rows without a line, unless ``files`` has them; ``reason`` is ``ok`` if one is usable.
-        Rows without a day are left out.
+        ``files`` without ``n_lines`` are usable, and their lines are counted as stored, which spares reading
+        the source again. Rows without a day are left out.
         """
         batch = uuid.uuid4().hex
         (
@@ -60,6 +61,8 @@ class EventStore:
         )
         if files is None:
             files = self._stored().where((F.col("batch") == batch) & F.col("reason").isNotNull())
+        elif "n_lines" not in files.columns:
+            files = describe(files, self._stored().where(F.col("batch") == batch))
         files.where("day IS NOT NULL").select(
             "path", "day", "landed_at", "reason", "n_lines", F.lit(batch).alias("batch")
         ).write.mode("append").parquet(f"{self.path}/manifest")

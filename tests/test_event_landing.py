@@ -11,8 +11,10 @@ from collections import Counter, defaultdict
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from spikelens.plans import archives, spikes
+from spikelens.sources import event_files
 from spikelens.sources.event_store import EventStore
 from spikelens.sources.stores import input_files
 
@@ -108,6 +110,27 @@ def test_files_of_a_folder_replace_only_their_days(spark, scratch_dir):
     assert Counter(r.value for r in again) == Counter(['a\t"b', "", " x ", "same", "same", "last é", "three"])
 
 
+def test_files_are_read_once_and_their_lines_counted(spark, scratch_dir, monkeypatch):
+    folder, store = f"{scratch_dir}/files", EventStore(spark, None, f"{scratch_dir}/store")
+    os.makedirs(folder)
+    # Made-up files, one of them empty.
+    for day, content in ((2, "a\na\n\nb"), (3, ""), (4, "c\n")):
+        with open(f"{folder}/2024010{day}.export.CSV", "w") as f:
+            f.write(content)
+    read, lines_of = spark.sparkContext.accumulator(0), event_files.event_file_lines
+
+    def seen(line):
+        read.add(1)
+        return True
+
+    monkeypatch.setattr(event_files, "event_file_lines", lambda *a: lines_of(*a).where(F.udf(seen, "boolean")("line")))
+    assert Counter(r.value for r in archives.ingest_event_files(spark, folder, store).collect()) == Counter(["a", "a", "", "b", "c"])
+    assert read.value == 5
+    assert {r.path[:8]: (r.reason, r.n_lines) for r in store.manifest().collect()} == {
+        "20240102": ("ok", 4), "20240103": ("ok", 0), "20240104": ("ok", 1)
+    }
+
+
 def usable_lines(row):
     """Lines of an archive by the standard library alone, or None."""
     try:
